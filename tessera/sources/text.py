@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.text import body_lines, line_byte_sizes
 from tessera.sources.tables import read_table
@@ -45,7 +46,7 @@ def read_lines(documents: DataFrame) -> DataFrame:
     ).select("doc_id", F.col("line_no").cast("bigint"), "line")
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def _exclusive_running_sums(sizes: pd.Series) -> pd.Series:
     """Per array: element k becomes the sum of elements 0..k-1 (so element 0 is 0).
 
