@@ -26,30 +26,33 @@ from tessera.sources.text import line_offsets
 RUN_WIDTH = 1 << 20
 
 
-def file_bases(documents: DataFrame) -> DataFrame:
-    """``(doc_id, n_lines_before, n_tokens_before)``: where each file starts in corpus order."""
+def _file_sizes(unit: str):
     lines = body_lines(F.col("body"))
-    per_file = documents.select(
-        "doc_id",
-        F.coalesce(F.size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.size(file_space_tokens(lines)), F.lit(0)).cast("bigint").alias("n_tokens"))
-    return exclusive_running_totals(per_file, ["doc_id"], ["n_lines", "n_tokens"]).drop("n_lines", "n_tokens")
+    counted = lines if unit == "n_lines" else file_space_tokens(lines)
+    return F.coalesce(F.size(counted), F.lit(0)).cast("bigint").alias(unit)
 
 
-def _with_bases(documents: DataFrame) -> DataFrame:
-    return join_measured(documents, file_bases(documents), "doc_id")
+def file_bases(documents: DataFrame, unit: str = "n_lines") -> DataFrame:
+    """``(doc_id, <unit>_before)``: lines (``n_lines``) or space tokens (``n_tokens``) of all earlier files."""
+    per_file = documents.select("doc_id", _file_sizes(unit))
+    return exclusive_running_totals(per_file, ["doc_id"], [unit]).drop(unit)
+
+
+def _with_bases(documents: DataFrame, unit: str) -> DataFrame:
+    """Attach each file's base; the per-file table is broadcast only when its measured size allows."""
+    return join_measured(documents, file_bases(documents, unit), "doc_id")
 
 
 def number_lines(documents: DataFrame) -> DataFrame:
     """``(line_id, doc_id, line)`` with a gap-free 0-based corpus-wide line number."""
-    return (_with_bases(documents)
+    return (_with_bases(documents, "n_lines")
             .select("doc_id", "n_lines_before", F.posexplode(body_lines(F.col("body"))).alias("i", "line"))
             .select((F.col("n_lines_before") + F.col("i")).alias("line_id"), "doc_id", "line"))
 
 
 def number_tokens(documents: DataFrame) -> DataFrame:
     """``(position, word)``: every space token with a gap-free 0-based corpus position."""
-    return (_with_bases(documents)
+    return (_with_bases(documents, "n_tokens")
             .select("n_tokens_before",
                     F.posexplode(file_space_tokens(body_lines(F.col("body")))).alias("i", "word"))
             .select((F.col("n_tokens_before") + F.col("i")).alias("position"), "word"))
