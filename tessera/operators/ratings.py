@@ -119,3 +119,14 @@ def tag_profile(tags: DataFrame) -> DataFrame:
         F.count_distinct("movie_id").alias("n_movies"),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"))
+
+
+def avg_rating_by_genre_join_first(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``avg_rating_by_genre`` joining every rating to its genres before aggregating.
+
+    Same rows; kept to compare plans: the join output is one row per rating
+    and genre instead of one per movie and genre.
+    """
+    return (ratings.join(movie_genres(movies), "movie_id")
+            .groupBy("genre")
+            .agg((F.sum("rating") / F.count(F.lit(1))).alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings")))

@@ -151,3 +151,45 @@ def avg_temp_by_country(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return (per_station.join(stations.select("station_id", "country"), "station_id")
             .groupBy("country")
             .agg((F.sum("s") / F.sum("n")).alias("avg_temp"), F.sum("n").alias("n_readings")))
+
+
+def max_temp_by_station_broadcast(readings: DataFrame, stations: DataFrame,
+                                  max_bytes: int | None = None) -> DataFrame:
+    """``max_temp_by_station`` with the station names shipped to every task.
+
+    The names are broadcast only when their measured size is within
+    ``max_bytes`` (default: the session's broadcast threshold); beyond it the
+    job falls back to a shuffle join with the same result.
+    """
+    from tessera.operators.joins import join_measured
+    names = stations.select("station_id", "name")
+    return (join_measured(station_maxima(readings), names, "station_id", max_bytes=max_bytes)
+            .groupBy("name").agg(F.max("m").alias("max_temp")))
+
+
+HOTTEST_PLANS = ("naive", "early_filter", "early_aggregate", "both")
+
+
+def hottest_stations_plan(readings: DataFrame, stations: DataFrame, code: str = "UK",
+                          plan: str = "both") -> DataFrame:
+    """``hottest_stations`` written four equivalent ways, to compare their physical plans.
+
+    ``naive`` joins every reading to every station and filters afterwards;
+    ``early_filter`` keeps only the country's stations before the join;
+    ``early_aggregate`` reduces readings to one maximum per station id first;
+    ``both`` does both (the form ``hottest_stations`` uses).
+    """
+    if plan not in HOTTEST_PLANS:
+        raise ValueError(f"plan must be one of {HOTTEST_PLANS}")
+    names = stations.select("station_id", "name", "country")
+    if plan in ("early_filter", "both"):
+        names = names.where(F.col("country") == F.lit(code))
+    if plan in ("early_aggregate", "both"):
+        facts = station_maxima(readings)
+    else:
+        facts = present_readings(readings).select("station_id", F.col("temperature").alias("m"))
+    joined = facts.join(names, "station_id")
+    if plan in ("naive", "early_aggregate"):
+        joined = joined.where(F.col("country") == F.lit(code))
+    return (joined.groupBy("name").agg(F.max("m").alias("max_temp"))
+            .select("max_temp", "name").orderBy(F.col("max_temp").desc(), F.col("name").asc()))

@@ -54,8 +54,8 @@ def work_dir(spark: SparkSession) -> str:
         if current:
             folder = os.path.dirname(current.rstrip("/"))
         elif _is_local(spark):
+            # Registered below as the checkpoint folder, so later calls find it again.
             folder = tempfile.mkdtemp(prefix="tessera-work-")
-            spark.conf.set("spark.checkpoint.dir", folder)
         else:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
