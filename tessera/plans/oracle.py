@@ -308,8 +308,17 @@ SELECT country, count(*) AS n_tweets, CAST(sum(sentiment) AS BIGINT) AS sum_sent
 FROM tw WHERE country IS NOT NULL AND country NOT IN ('', '0') AND sentiment IS NOT NULL
 GROUP BY country"""
 
+FEED_TOP10_WORDS_PER_3S_SQL = "SELECT window_start, word, n FROM (SELECT *, row_number() OVER (" + \
+    "PARTITION BY window_start ORDER BY n DESC, word) AS r FROM (" + FEED_WORDS_PER_3S_SQL + \
+    ")) WHERE r <= 10 ORDER BY window_start, n DESC, word"
+TEMPERATURE_PAIRS_SQL = _with(READINGS) + " SELECT year, temp_tenths FROM present"
+
 
 ORACLE_SQL: dict[str, str] = {
+    "max_temp_by_station_broadcast": MAX_TEMP_BY_STATION_NAME_SQL,
+    "avg_temp_by_month_unfiltered": AVG_TEMP_BY_MONTH_WITH_MISSING_SQL,
+    "temperature_pairs_map_only": TEMPERATURE_PAIRS_SQL,
+    "stream_word_count_top10": FEED_TOP10_WORDS_PER_3S_SQL,
     "ingest_readings": INGEST_READINGS_SQL,
     "ingest_stations": INGEST_STATIONS_SQL,
     "present_readings": PRESENT_READINGS_SQL,

@@ -178,3 +178,26 @@ def avg_temp_by_country_sql(spark: SparkSession, folder: str) -> DataFrame:
     sinks.scan_parquet(spark, readings_path).createOrReplaceTempView("readings")
     sinks.scan_parquet(spark, stations_path).createOrReplaceTempView("stations")
     return spark.sql(AVG_TEMP_BY_COUNTRY_SQL)
+
+
+def max_temp_by_station_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest whole-degree temperature per station name, station names shipped to every task when small."""
+    return ops.max_temp_by_station_broadcast(readings(spark, folder), stations(spark, folder))
+
+
+def avg_temp_by_month_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean whole-degree temperature per calendar month with missing readings counted as 999."""
+    return ops.avg_temp_by_month_unfiltered(readings(spark, folder))
+
+
+def temperature_pairs_to_text(lines: DataFrame, output: str) -> None:
+    """Map-only: ``year<TAB>tenths`` per present reading, written without a shuffle."""
+    pairs = ops.present_readings(parse_readings(lines)).select("year", "temp_tenths")
+    pairs.select(F.concat_ws("\t", "year", F.col("temp_tenths").cast("string")).alias("value")) \
+        .write.mode("overwrite").text(output)
+
+
+def temperature_pairs_map_only(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_dir(spark, "temperature-pairs")
+    temperature_pairs_to_text(read_table(spark, folder, "weather_lines"), out)
+    return sinks.read_key_value_text(spark, out, "year", "temp_tenths", value_type="int")
