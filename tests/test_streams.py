@@ -94,3 +94,12 @@ def test_same_parse_for_batch_and_stream(spark, scratch):
     q.awaitTermination()
     batch = ingest_tweets(spark.createDataFrame(rows, SCHEMA))
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_final_layout_emits_only_closed_windows(spark, scratch):
+    feed, ck, out = (os.path.join(scratch, x) for x in ("feed", "ck", "out"))
+    for i, s in enumerate([0, 3, 6]):
+        add_file(spark, feed, f"b{i}", [("a b", at(s))])
+    run_to_sink(ops.stream_token_total(stream(spark, feed), delay="0 seconds"), ck, out, "final")
+    got = read_versions(spark, out, ["window_start"], ["n"], "window_start timestamp, n bigint")
+    assert sorted((r.window_start, r.n) for r in got.collect()) == [(at(0), 2), (at(3), 2)]
