@@ -78,11 +78,20 @@ def max_temp_by_month(readings: DataFrame) -> DataFrame:
     return monthly_temp_summary(readings).select("month", "max_temp")
 
 
-def readings_with_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Present readings paired with every station row of the same id (inner join)."""
+def readings_with_stations(readings: DataFrame, stations: DataFrame,
+                           co_partition: int | None = None) -> DataFrame:
+    """Present readings paired with every station row of the same id (inner join).
+
+    ``co_partition=n`` hash-partitions both sides on ``station_id`` into ``n``
+    partitions first, so the join itself needs no further exchange and a
+    caller can reuse (and cache) the partitioned sides across several joins.
+    """
     reading_side = present_readings(readings).select(
         "station_id", "year", "month", "day", "temp_tenths", "temperature")
     station_side = stations.select("station_id", "name", "country", "elevation")
+    if co_partition:
+        reading_side = reading_side.repartition(co_partition, "station_id")
+        station_side = station_side.repartition(co_partition, "station_id")
     return reading_side.join(station_side, "station_id", "inner")
 
 

@@ -66,3 +66,11 @@ def test_broker_options_and_decoding(spark):
     assert opts["startingOffsets"] == "latest" and opts["subscribe"] == "lines" and opts["kafka.group.id"] == "g1"
     records = spark.createDataFrame([(bytearray("a b".encode()), None)], "value binary, timestamp timestamp")
     assert decode_broker_records(records).first().line == "a b"
+
+
+def test_co_partitioned_join_agrees_and_adds_no_exchange(spark, medium):
+    r, s = weather.readings(spark, medium), weather.stations(spark, medium)
+    plain = sorted(map(tuple, wops.readings_with_stations(r, s).collect()))
+    joined = wops.readings_with_stations(r, s, co_partition=6)
+    assert plan_text(joined).count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, joined.collect())) == plain
