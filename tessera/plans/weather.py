@@ -150,7 +150,7 @@ def max_temperature_job(spark: SparkSession, folder: str) -> DataFrame:
 def weather_monthly_app(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "weather-monthly")
     monthly_average_to_tuples(read_table(spark, folder, "weather_lines"), out)
-    fields = F.split(F.regexp_replace(F.col("value"), r"^\(|\)$", ""), ",", 2)
+    fields = F.split(F.regexp_replace(F.col("value"), r"^\(|\)\z", ""), ",", 2)
     return (spark.read.text(out)
             .select(F.get(fields, 0).alias("month"), F.get(fields, 1).cast("double").alias("avg_temp"))
             .orderBy("month"))

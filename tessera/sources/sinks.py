@@ -38,7 +38,7 @@ def read_key_value_text(spark: SparkSession, path: str, key: str, value: str,
     parts = F.split(F.col("value"), "\t", 2)
     raw_value = F.get(parts, 1)
     if value_type.startswith("array"):
-        inner = F.regexp_replace(raw_value, r"^\[|\]$", "")
+        inner = F.regexp_replace(raw_value, r"^\[|\]\z", "")
         parsed = F.when(inner == "", F.array().cast(value_type)).otherwise(
             F.split(inner, ", ").cast(value_type))
     else:

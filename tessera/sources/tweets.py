@@ -27,6 +27,6 @@ def ingest_tweets(tweet_lines: DataFrame, line: str = "line", ts: str = "arrived
     return (tweet_lines.where(F.col(line) != "")
             .select(F.col(ts).alias("ts"),
                     F.get(fields, HASHTAGS).alias("hashtags"),
-                    F.when(sentiment.rlike(r"^[+-]?[0-9]+$"), sentiment.try_cast("int")).alias("sentiment"),
+                    F.when(sentiment.rlike(r"^[+-]?[0-9]+\z"), sentiment.try_cast("int")).alias("sentiment"),
                     F.get(fields, CITY).alias("city"),
                     F.get(fields, COUNTRY).alias("country")))

@@ -38,7 +38,7 @@ def field(line: Column, name: str) -> Column:
 
 def parseable(line: Column) -> Column:
     """Long enough, and the temperature field is a sign and four digits."""
-    return (F.length(line) >= MIN_LINE_CHARS) & field(line, "temp").rlike(r"^[+-][0-9]{4}$")
+    return (F.length(line) >= MIN_LINE_CHARS) & field(line, "temp").rlike(r"^[+-][0-9]{4}\z")
 
 
 def ingest_readings(weather_lines: DataFrame, on_error: str = "drop") -> DataFrame:
