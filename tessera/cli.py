@@ -14,14 +14,13 @@ import argparse
 
 from tessera.plans import text, weather
 from tessera.session import build_session
-from tessera.sources.text import read_text_folder
+from tessera.sources.text import read_text_folder, read_text_folder_lines
 
-TEXT_JOBS = {
+LINE_JOBS = {
     "word-count": text.word_count_to_text,
     "word-length-count": text.word_length_count_to_text,
     "avg-word-length": text.avg_word_length_to_text,
     "avg-word-length-truncated": text.avg_word_length_truncated_to_text,
-    "inverted-index-offsets": text.inverted_index_offsets_to_text,
 }
 WEATHER_JOBS = {
     "avg-temperature": weather.avg_temperature_to_text,
@@ -31,16 +30,19 @@ WEATHER_JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tessera")
-    parser.add_argument("job", choices=sorted([*TEXT_JOBS, *WEATHER_JOBS, "word-pairs", "weather-monthly"]))
+    parser.add_argument("job", choices=sorted([*LINE_JOBS, *WEATHER_JOBS, "inverted-index-offsets",
+                                               "word-pairs", "weather-monthly"]))
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--reducers", type=int, default=text.DEFAULT_REDUCERS)
     args = parser.parse_args(argv)
     spark = build_session(f"tessera-{args.job}")
-    if args.job in TEXT_JOBS:
-        TEXT_JOBS[args.job](read_text_folder(spark, args.input), args.output, args.reducers)
+    if args.job in LINE_JOBS:
+        LINE_JOBS[args.job](read_text_folder_lines(spark, args.input), args.output, args.reducers)
+    elif args.job == "inverted-index-offsets":
+        text.inverted_index_offsets_to_text(read_text_folder(spark, args.input), args.output, args.reducers)
     elif args.job == "word-pairs":
-        text.word_pairs_to_text(read_text_folder(spark, args.input), args.output)
+        text.word_pairs_to_text(read_text_folder_lines(spark, args.input), args.output)
     elif args.job in WEATHER_JOBS:
         WEATHER_JOBS[args.job](weather.read_weather_folder(spark, args.input), args.output, args.reducers)
     else:

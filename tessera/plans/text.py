@@ -94,30 +94,33 @@ def inverted_index_offsets_by_file(spark: SparkSession, folder: str) -> DataFram
 
 
 # --- batch jobs over a folder of text files ------------------------------------
-# Each job takes a document table (from ``read_text_folder`` for raw files),
-# an output folder and a reducer count, and writes tab-separated text.
+# The line jobs take a line table ``(doc_id, line_no, line)`` (from
+# ``read_text_folder_lines`` for raw files, which splits large files across
+# tasks), an output folder and a reducer count, and write tab-separated text.
+# The offset index takes whole documents, since offsets are counted per file.
 
-def word_count_to_text(docs: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> None:
-    counts = ops.word_count(src.read_lines(docs), "whitespace")
+def word_count_to_text(lines_df: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> None:
+    counts = ops.word_count(lines_df, "whitespace")
     sinks.write_key_value_text(counts, output, "word", "n", files=reducers)
 
 
-def word_length_count_to_text(docs: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> None:
-    hist = ops.word_length_count(src.read_lines(docs), "whitespace", "bytes")
+def word_length_count_to_text(lines_df: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> None:
+    hist = ops.word_length_count(lines_df, "whitespace", "bytes")
     sinks.write_key_value_text(hist, output, "length", "n", files=reducers)
 
 
-def avg_word_length_to_text(docs: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> DataFrame:
+def avg_word_length_to_text(lines_df: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> DataFrame:
     """Writes ``initial<TAB>avg_length`` and returns the full result (with counts), checkpointed once."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    result = ops.avg_word_length_by_initial(src.read_lines(docs), "whitespace", "bytes",
+    ensure_checkpoint_dir(lines_df.sparkSession)
+    result = ops.avg_word_length_by_initial(lines_df, "whitespace", "bytes",
                                             lower=False).checkpoint(eager=True)
     sinks.write_key_value_text(result, output, "initial", "avg_length", files=reducers)
     return result
 
 
-def avg_word_length_truncated_to_text(docs: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> None:
-    result = ops.avg_word_length_truncated(src.read_lines(docs), "whitespace")
+def avg_word_length_truncated_to_text(lines_df: DataFrame, output: str,
+                                      reducers: int = DEFAULT_REDUCERS) -> None:
+    result = ops.avg_word_length_truncated(lines_df, "whitespace")
     sinks.write_key_value_text(result, output, "initial", "avg_length", files=reducers)
 
 
@@ -126,37 +129,37 @@ def inverted_index_offsets_to_text(docs: DataFrame, output: str, reducers: int =
     sinks.write_key_value_text(index, output, "word", "offsets", files=reducers)
 
 
-def word_pairs_to_text(docs: DataFrame, output: str) -> None:
+def word_pairs_to_text(lines_df: DataFrame, output: str) -> None:
     """Map-only: ``word<TAB>1`` per occurrence, no shuffle and no aggregation."""
-    pairs = ops.word_pairs(src.read_lines(docs), "whitespace")
+    pairs = ops.word_pairs(lines_df, "whitespace")
     pairs.select(F.concat_ws("\t", "word", F.col("one").cast("string")).alias("value")) \
         .write.mode("overwrite").text(output)
 
 
 def word_count_job_on_folder(spark: SparkSession, input_folder: str, output_folder: str,
                              reducers: int = DEFAULT_REDUCERS) -> None:
-    word_count_to_text(src.read_text_folder(spark, input_folder), output_folder, reducers)
+    word_count_to_text(src.read_text_folder_lines(spark, input_folder), output_folder, reducers)
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "word-count")
-    word_count_to_text(documents(spark, folder), out)
+    word_count_to_text(lines(spark, folder), out)
     return sinks.read_key_value_text(spark, out, "word", "n", value_type="bigint")
 
 
 def word_length_count_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "word-length-count")
-    word_length_count_to_text(documents(spark, folder), out)
+    word_length_count_to_text(lines(spark, folder), out)
     return sinks.read_key_value_text(spark, out, "length", "n", key_type="int", value_type="bigint")
 
 
 def avg_word_length_job(spark: SparkSession, folder: str) -> DataFrame:
-    return avg_word_length_to_text(documents(spark, folder), fresh_dir(spark, "avg-word-length"))
+    return avg_word_length_to_text(lines(spark, folder), fresh_dir(spark, "avg-word-length"))
 
 
 def avg_word_length_truncated_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "avg-word-length-truncated")
-    avg_word_length_truncated_to_text(documents(spark, folder), out)
+    avg_word_length_truncated_to_text(lines(spark, folder), out)
     return sinks.read_key_value_text(spark, out, "initial", "avg_length", value_type="double")
 
 
@@ -168,5 +171,5 @@ def inverted_index_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_pairs_map_only(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "word-pairs")
-    word_pairs_to_text(documents(spark, folder), out)
+    word_pairs_to_text(lines(spark, folder), out)
     return sinks.read_key_value_text(spark, out, "word", "one", value_type="int")

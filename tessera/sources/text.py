@@ -30,11 +30,43 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """A folder (or glob) of raw UTF-8 text files as ``(doc_id, body)``, one row per file."""
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .text(path)
+    return (spark.read.option("recursiveFileLookup", "true")
+            .text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("body")))
 
 
+def read_text_folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A folder (or glob) of raw text files as ``(doc_id, line_no, line)``, read in splits.
+
+    Unlike ``read_text_folder`` a large file is split across many tasks.
+    Line numbers come from a per-block summary: each split of a file is a
+    block whose rows carry consecutive ids, so a line's number is the lines of
+    the file's earlier blocks plus its distance from its block's first row.
+    The block summary has one row per split and is broadcast only after its
+    size is measured.  A byte-order mark is dropped from a file's first line.
+    """
+    from pyspark.sql import Window
+
+    from tessera.functions.text import BOM
+    from tessera.operators.joins import join_measured
+
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
+           .select(F.col("_metadata.file_path").alias("doc_id"),
+                   F.col("_metadata.file_block_start").alias("block_start"),
+                   F.monotonically_increasing_id().alias("row_id"),
+                   F.col("value").alias("line")))
+    earlier = Window.partitionBy("doc_id").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (raw.groupBy("doc_id", "block_start")
+              .agg(F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n"))
+              .select("doc_id", "block_start", "first_row",
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
+    numbered = join_measured(raw, blocks, ["doc_id", "block_start"])
+    line_no = (F.col("base") + F.col("row_id") - F.col("first_row")).cast("bigint")
+    return numbered.select(
+        "doc_id", line_no.alias("line_no"),
+        F.when(line_no == 0, F.regexp_replace("line", "^" + BOM, "")).otherwise(F.col("line")).alias("line"))
+
+
 def read_lines(documents: DataFrame) -> DataFrame:
     """One row per line: ``(doc_id, line_no, line)``, ``line_no`` from 0 within its file.
 

@@ -63,6 +63,6 @@ def test_word_count_job_from_a_folder(spark, scratch):
     with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
         f.write("msg1 msg2\tmsg1\r\n")
     out = os.path.join(scratch, "out")
-    cli.TEXT_JOBS["word-count"](cli.read_text_folder(spark, folder), out, 2)
+    cli.LINE_JOBS["word-count"](cli.read_text_folder_lines(spark, folder), out, 2)
     back = sinks.read_key_value_text(spark, out, "word", "n", value_type="bigint")
     assert sorted(map(tuple, back.collect())) == [("msg1", 2), ("msg2", 1)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,25 @@ def test_postings_sorted_across_runs(spark):
 def test_lower_word_count_folds_case(spark):
     lines = src.read_lines(docs(spark, "La la LA lA"))
     assert as_dict(ops.word_count(lines, lower=True), "word", "n") == {"la": 4}
+
+
+def test_split_folder_reader_numbers_lines_like_whole_files(spark, scratch):
+    # Invented files with every kind of line end, a byte-order mark and blank lines.
+    folder = os.path.join(scratch, "texts")
+    os.makedirs(folder)
+    bodies = {"a.txt": "﻿first line\r\nsecond\rthird\n\nfifth " * 40,
+              "b.txt": "one\ntwo\n", "c.txt": "", "d.txt": "x y z " * 300}
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(body)
+    whole = src.read_lines(src.read_text_folder(spark, folder))
+    expected = sorted(map(tuple, whole.collect()))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        split = src.read_text_folder_lines(spark, folder)
+        assert split.select("doc_id").distinct().count() == 3
+        got = sorted(map(tuple, split.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
