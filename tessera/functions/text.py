@@ -1,7 +1,7 @@
 """Line splitting and tokenising as column expressions.
 
-Two tokenisers exist because the batch jobs and the interactive analyses of
-the original course split text differently:
+Two tokenisers exist because the batch jobs and the interactive analyses
+split text differently:
 
 * ``space_tokens``: split at every single space.  Leading and inner empty
   tokens are kept, trailing ones dropped; a line ``''`` gives ``['']`` and a
