@@ -22,8 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space; an empty array for null and blank texts."""
-    inner = F.btrim(text, F.lit(ASCII_SPACE))
-    return F.when(inner != "", F.split(inner, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:

@@ -81,8 +81,9 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     measured = _with_repeat_words(base.withColumn("_lines", lines)).select(
         "_id",
         F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.translate("_text", ASCII_SPACE, "")).cast("long").alias("word_chars"),
-        (F.char_length("_text") - F.char_length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        (F.char_length("_text") - F.char_length(F.regexp_replace("_text", f"[{SYMBOLS}]+", ""))).cast("long")
+        .alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words")
