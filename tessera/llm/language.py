@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.wordscores import WORD, WordScores
@@ -52,6 +52,13 @@ class WordFirstModel:
         return (0.0,) * len(self.languages)
 
 
+def _pieces(marked: Column, size: int) -> Column:
+    """All runs of ``size`` characters, as (length, unit)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(marked) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.struct(
+        F.lit(size).alias("length"), F.substring(marked, i, F.lit(size)).alias("unit")))
+
+
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang") -> WordFirstModel:
     """Counts words and word pieces of at most ``TRAINING_TEXTS`` texts and keeps the most used of each length."""
@@ -60,14 +67,9 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
               .orderBy("draw", "lang", "text").limit(TRAINING_TEXTS))
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
-    marked = F.concat(F.lit("_"), F.col("word"), F.lit("_"))
-    units = [F.array(F.struct(F.lit(0).alias("length"), F.col("word").alias("unit")))]
-    for size in PIECES:
-        starts = F.when(F.char_length(marked) >= size, F.sequence(F.lit(1), F.char_length(marked) - size + 1))
-        units.append(F.coalesce(F.transform(starts, lambda i, size=size: F.struct(
-            F.lit(size).alias("length"), F.substring(marked, i, F.lit(size)).alias("unit"))),
-            F.array().cast("array<struct<length:int,unit:string>>")))
-    counted = (words.select("lang", "n", F.explode(F.concat(*units)).alias("u"))
+    units = F.concat(F.array(F.struct(F.lit(0).alias("length"), F.col("word").alias("unit"))),
+                     *[_pieces(F.concat(F.lit("_"), F.col("word"), F.lit("_")), size) for size in PIECES])
+    counted = (words.select("lang", "n", F.explode(units).alias("u"))
                .groupBy("lang", "u.length", "u.unit").agg(F.sum("n").alias("n")))
     group = Window.partitionBy("lang", "length")
     kept = (counted.withColumn("total", F.sum("n").over(group))
