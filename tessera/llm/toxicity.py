@@ -27,7 +27,7 @@ PIECES = (3, 4, 5)
 #: Each average includes so many words without a pull, so that one odd word does not condemn a very short text.
 NEUTRAL_WORDS = 20
 #: The model is fitted on so many labelled texts at most, drawn by a hash of their ids.
-TRAINING_TEXTS = 4000
+TRAINING_TEXTS = 3000
 STEPS, RATE, PENALTY, LEAST_TEXTS = 200, 0.1, 0.005, 5
 THRESHOLD = 0.7
 
@@ -64,21 +64,20 @@ class ToxicityModel:
 def _bucket_shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, bucket and weight of every n-gram bucket in every text's average."""
     find = regex.compile(WORD).findall
-    spread: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    found = []
-    for doc, text in enumerate(texts):
+    spread: dict[str, np.ndarray] = {}
+    sizes, buckets, weights = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+    for text in texts:
         words = Counter(find((text or "").lower()))
         for word in words.keys() - spread.keys():
-            buckets = subwords(word)
-            spread[word] = np.array(buckets), shares(len(buckets))
+            spread[word] = np.array(subwords(word), dtype=np.int32)
         if words:
-            weights = np.bincount(
-                np.concatenate([spread[w][0] for w in words]),
-                np.concatenate([spread[w][1] * n for w, n in words.items()])) / (words.total() + NEUTRAL_WORDS)
-            buckets = np.flatnonzero(weights)
-            found.append((np.full(len(buckets), doc), buckets, weights[buckets]))
-    empty = np.zeros(0, dtype=np.int64)
-    return tuple(np.concatenate(column) for column in zip(*found)) if found else (empty, empty, empty * 1.0)
+            total = np.bincount(np.concatenate([spread[w] for w in words]),
+                                np.concatenate([shares(len(spread[w])) * n for w, n in words.items()]))
+            buckets.append(np.flatnonzero(total).astype(np.int32))
+            weights.append((total[buckets[-1]] / (words.total() + NEUTRAL_WORDS)).astype(np.float32))
+        sizes.append(len(buckets[-1]) if words else 0)
+    docs = np.repeat(np.arange(len(texts), dtype=np.int32), sizes[1:])
+    return docs, np.concatenate(buckets), np.concatenate(weights)
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> ToxicityModel:
@@ -91,11 +90,12 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> ToxicityModel:
     bias = float(np.log(rate / (1 - rate)))
     doc, bucket, weight = _bucket_shares(texts)
     often = np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS
-    doc, bucket, weight = doc[often[bucket]], bucket[often[bucket]], weight[often[bucket]]
+    used = often[bucket]
+    doc, bucket, weight = doc[used], bucket[used], weight[used]
     if not len(doc) or toxic.min() == toxic.max():
         return ToxicityModel({}, bias)
     scale = 1 / np.sqrt(np.bincount(bucket, weight ** 2, BUCKETS) / len(texts) + 1e-7)
-    weight = weight * scale[bucket]
+    weight *= scale[bucket].astype(np.float32)
     random = np.random.default_rng(seed)
     embedding = random.normal(0, 1e-3, (BUCKETS, DIMENSIONS)) * often[:, None]
     direction = random.normal(0, 1, DIMENSIONS)
