@@ -63,7 +63,7 @@ def line_byte_sizes(body: Column) -> Column:
 
 def space_tokens(line: Column) -> Column:
     """Split at every single space, dropping trailing empty tokens."""
-    stripped = F.regexp_replace(line, r" +\z", "")
+    stripped = F.rtrim(line)
     return (F.when((line != "") & (stripped == ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,12 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_limit(spark) -> int:
-    """The session's broadcast threshold, or 64 MiB when it is disabled or unset."""
+    """The session's broadcast threshold in bytes, -1 when broadcasts are off, or 64 MiB when it is unset."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
-    try:
-        value = int(str(raw).lower().replace("b", "")) if raw is not None else -1
-    except ValueError:
-        value = -1
-    return value if value > 0 else DEFAULT_BROADCAST_BYTES
+    found = re.fullmatch(r"(-?\d+)\s*([kmgt]?)i?b?", str(raw or "").strip().lower())
+    if not found:
+        return DEFAULT_BROADCAST_BYTES
+    return max(-1, int(found.group(1)) * 1024 ** " kmgt".index(found.group(2) or " "))
 
 
 def measured_bytes(small: DataFrame) -> int:

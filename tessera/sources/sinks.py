@@ -27,7 +27,7 @@ def write_key_value_text(df: DataFrame, path: str, key: str, value: str,
     """
     dtypes = dict(df.dtypes)
     line = F.concat_ws("\t", _as_text(F.col(key), dtypes[key]), _as_text(F.col(value), dtypes[value]))
-    (df.repartition(files, key).sortWithinPartitions(key)
+    (df.repartitionById(files, F.pmod(F.hash(key), F.lit(files))).sortWithinPartitions(key)
        .select(line.alias("value"))
        .write.mode(mode).text(path))
 
@@ -55,15 +55,21 @@ def write_tuple_text(df: DataFrame, path: str, columns: list[str], name: str = "
     out.write.mode(mode).text(path)
 
 
+CSV_FORMAT = {"header": "false", "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_csv(df: DataFrame, path: str, files: int = 1, mode: str = "overwrite") -> None:
-    """CSV without header in ``files`` files, replacing earlier output by default."""
-    (df.repartition(files).write.mode(mode).option("header", "false")
-       .option("escape", '"').csv(path))
+    """CSV without header in ``files`` files, replacing earlier output by default.
+
+    Values keep their padding and line breaks; a null is written as ``\\N``, an empty string as ``""``.
+    """
+    df.repartition(files).write.mode(mode).options(**CSV_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read header-less CSV written by ``export_csv`` (quotes doubled inside quoted fields)."""
-    return spark.read.schema(schema).option("header", "false").option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(multiLine=True, **CSV_FORMAT).csv(path)
 
 
 def convert_to_parquet(df: DataFrame, path: str, files: int | None = None,

@@ -48,11 +48,13 @@ def test_sql_matches_dataframe_title_means(spark, medium):
     assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, rops.avg_rating_by_title(r, m).collect()))
 
 
-def test_people_ages_sum(spark):
-    # Three made-up people, as in a small SQL smoke case.
-    people = spark.createDataFrame([("Ann", 42, "red"), ("Bob", 11, "blue"), ("Cy", 9, "red")],
-                                   "name string, age int, color string")
-    assert sql_over_views(spark, {"people": people}, "SELECT sum(age) AS s FROM people").first().s == 62
+def test_sql_joins_two_named_views(spark):
+    # Invented shelves and boxes.
+    boxes = spark.createDataFrame([(1, 2.5), (1, 4.0), (3, 1.0)], "shelf int, kilos double")
+    shelves = spark.createDataFrame([(1, "north"), (2, "south")], "shelf int, wall string")
+    sql = "SELECT wall, max(kilos) AS heaviest FROM shelves LEFT JOIN boxes USING (shelf) GROUP BY wall"
+    rows = sql_over_views(spark, {"boxes": boxes, "shelves": shelves}, sql).collect()
+    assert sorted(map(tuple, rows)) == [("north", 4.0), ("south", None)]
 
 
 def test_aggregation_happens_before_the_station_join(spark, medium):

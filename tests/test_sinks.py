@@ -15,7 +15,7 @@ def test_key_value_text_files_are_sorted(spark, scratch):
     out = os.path.join(scratch, "kv")
     sinks.write_key_value_text(df, out, "word", "n", files=3)
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
-    assert len(parts) <= 3
+    assert len(parts) == 3
     seen = []
     for p in parts:
         keys = [line.split("\t")[0] for line in open(os.path.join(out, p), encoding="utf-8")]
@@ -61,8 +61,17 @@ def test_word_count_job_from_a_folder(spark, scratch):
     folder = os.path.join(scratch, "in")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
-        f.write("msg1 msg2\tmsg1\r\n")
+        f.write("tea  milk\ntea\tsugar tea\n")
     out = os.path.join(scratch, "out")
     cli.LINE_JOBS["word-count"](cli.read_text_folder_lines(spark, folder), out, 2)
     back = sinks.read_key_value_text(spark, out, "word", "n", value_type="bigint")
-    assert sorted(map(tuple, back.collect())) == [("msg1", 2), ("msg2", 1)]
+    assert sorted(map(tuple, back.collect())) == [("milk", 1), ("sugar", 1), ("tea", 3)]
+
+
+def test_csv_keeps_padding_nulls_and_line_breaks(spark, scratch):
+    # Invented titles with everything a plain CSV could lose.
+    rows = [(" padded ", 1.0), ("", 2.0), (None, 3.0), ('say "so", twice', 4.0), ("two\nlines", 5.0), ("N", None)]
+    out = os.path.join(scratch, "csv-odd")
+    sinks.export_csv(spark.createDataFrame(rows, "title string, mean double"), out)
+    back = sinks.read_csv(spark, out, "title string, mean double").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)

@@ -103,3 +103,28 @@ def test_final_layout_emits_only_closed_windows(spark, scratch):
     run_to_sink(ops.stream_token_total(stream(spark, feed), delay="0 seconds"), ck, out, "final")
     got = read_versions(spark, out, ["window_start"], ["n"], "window_start timestamp, n bigint")
     assert sorted((r.window_start, r.n) for r in got.collect()) == [(at(0), 2), (at(3), 2)]
+
+
+def test_feed_in_shuffled_part_files_gives_the_same_results(spark, small, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tessera.plans import streams
+
+    feed = spark.read.parquet(f"{small}/tweet_lines.parquet")
+    feed.repartition(4, F.xxhash64("line")).write.parquet(os.path.join(scratch, "tweet_lines.parquet"))
+    for job in (streams.stream_token_total, streams.stream_word_count, streams.stream_trending_hashtags,
+                streams.stream_tweets_by_city):
+        whole, parts = (sorted(map(tuple, job(spark, folder).collect()), key=str) for folder in (small, scratch))
+        assert whole and whole == parts
+
+
+def test_long_inner_spaces_split_quickly(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.text import space_tokens
+
+    line = "a" + " " * 100_000 + "b  "
+    sizes = spark.createDataFrame([(line,)], "line string").select(F.size(space_tokens(F.col("line")))).first()
+    assert sizes[0] == 100_001
