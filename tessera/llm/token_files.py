@@ -29,7 +29,8 @@ from tessera.sources.tables import read_table
 
 MAGIC = b"TOKS"
 BLOCKS_AT_ONCE = 32
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
+SUMMING_TASKS = 8
 END_ID = 2
 
 
@@ -89,6 +90,16 @@ PLAIN_DDL = ("part int, plain string, n_ids long, id_bytes int, counts array<lon
              "lengths array<long>")
 
 
+def _sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for counts in batch.column(0):
+            own = counts.values.to_numpy()
+            total = own.copy() if total is None else total + own
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.int64()))], names=["counts"])
+
+
 def _write_file(out, plain, dtype: np.dtype, doc_ids: list, lengths: list, table: FrequencyTable) -> None:
     out.write(MAGIC)
     at, first = len(MAGIC), 0
@@ -138,12 +149,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
                .repartitionByRange("_id").sortWithinPartitions("_id", "_text")
                .select(F.spark_partition_id().alias("_part"), "_id", "_text"))
     plain = stored(ordered.mapInArrow(_tokenize_task(tokenizer_path, folder, end_id), PLAIN_DDL), "token-lists")
-    # One row per id of the vocabulary.
-    used = plain.select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
-    counts = np.zeros(max([row["pos"] for row in used], default=0) + 1, dtype=np.int64)
-    for row in used:
-        counts[row["pos"]] = row["n"]
-    scaled = FrequencyTable.from_counts(counts).scaled
+    # At most SUMMING_TASKS rows, each as long as the vocabulary.
+    sums = plain.select("counts").coalesce(SUMMING_TASKS).mapInArrow(_sum_task, "counts array<long>").collect()
+    scaled = FrequencyTable.from_counts(np.sum([row["counts"] for row in sums], axis=0)).scaled \
+        if sums else np.zeros(1, np.uint64)
     # The ordered pass reads two numbers per file.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = plain.select("part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first_id"))
