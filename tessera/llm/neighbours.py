@@ -82,15 +82,17 @@ def _similarity_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _pairs(buckets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """The pairs to check and, of large buckets, the members with the text each was paired with."""
     order = F.xxhash64(F.lit(turn), "bucket", "node")
+    # The few texts left over in later passes are unlike each other, so ever larger buckets are checked in full.
+    small_bucket = SMALL_BUCKET * 4 ** turn
     sizes = buckets.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min(F.struct(order.alias("o"), F.col("node"))).alias("hub"))
     sizes = stored(sizes.where("n > 1").select("bucket", "n", F.col("hub.node").alias("hub")), "near-buckets")
     members = lookup(buckets, sizes, "bucket", "n").where("n is not null")
-    small = (members.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket")
+    small = (members.where(F.col("n") <= small_bucket).groupBy("bucket")
              .agg(F.sort_array(F.collect_set("node")).alias("nodes")))
     all_pairs = F.flatten(F.transform("nodes", lambda a, i: F.transform(
         F.slice("nodes", i + 2, F.size("nodes")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("hub")))
+    large = members.where((F.col("n") > small_bucket) & (F.col("node") != F.col("hub")))
     large = stored(large.select("bucket", "node", "hub"), "near-large")
     to_hub = large.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     return small.select(F.explode(all_pairs).alias("p")).select("p.*").union(to_hub).distinct(), large
