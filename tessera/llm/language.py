@@ -61,10 +61,15 @@ def _pieces(marked: Column, size: int) -> Column:
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang") -> WordFirstModel:
-    """Counts words and word pieces of at most ``TRAINING_TEXTS`` texts and keeps the most used of each length."""
-    sample = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-              .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
-              .orderBy("draw", "lang", "text").limit(TRAINING_TEXTS))
+    """Counts words and word pieces of at most ``TRAINING_TEXTS`` texts and keeps the most used of each length.
+
+    Rows without an id or a language teach nothing; of rows that share both, the smallest text counts.
+    """
+    named = labelled.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    # Only ids travel to be drawn; the drawn ones are bounded by TRAINING_TEXTS.
+    drawn = (named.select("_id", "lang").dropna().distinct()
+             .orderBy(F.xxhash64("_id"), "_id", "lang").limit(TRAINING_TEXTS))
+    sample = named.join(F.broadcast(drawn), ["_id", "lang"]).groupBy("_id", "lang").agg(F.min("text").alias("text"))
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     units = F.concat(F.array(F.struct(F.lit(0).alias("length"), F.col("word").alias("unit"))),
