@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as ops
+from tessera.plans.sql import sql_over_views
 from tessera.session import fresh_dir
 from tessera.sources import movielens, sinks
 from tessera.sources.tables import read_table
@@ -136,13 +137,17 @@ def avg_rating_by_genre_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Parquet copies and SQL --------------------------------------------------
 
-def write_ratings_parquet(spark: SparkSession, folder: str, output: str) -> dict[str, str]:
+def write_ratings_parquet(spark: SparkSession, folder: str, output: str,
+                          names: tuple[str, ...] = ("movies", "ratings", "tags")) -> dict[str, str]:
     """Movies and tags as one file each, ratings as a folder of many files; replaces earlier output."""
-    paths = {name: f"{output}/{name}" for name in ("movies", "ratings", "tags")}
-    sinks.convert_to_parquet(movies(spark, folder), paths["movies"], files=1)
-    sinks.convert_to_parquet(tags(spark, folder), paths["tags"], files=1)
-    sinks.convert_to_parquet(ratings(spark, folder), paths["ratings"],
-                             min_files=spark.sparkContext.defaultParallelism)
+    paths = {name: f"{output}/{name}" for name in names}
+    if "movies" in paths:
+        sinks.convert_to_parquet(movies(spark, folder), paths["movies"], files=1)
+    if "tags" in paths:
+        sinks.convert_to_parquet(tags(spark, folder), paths["tags"], files=1)
+    if "ratings" in paths:
+        sinks.convert_to_parquet(ratings(spark, folder), paths["ratings"],
+                                 min_files=spark.sparkContext.defaultParallelism)
     return paths
 
 
@@ -160,7 +165,6 @@ def ratings_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_rating_by_title_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating per title, stated in SQL over the Parquet copies of ratings and movies."""
-    paths = write_ratings_parquet(spark, folder, fresh_dir(spark, "ratings-sql"))
-    sinks.scan_parquet(spark, paths["ratings"]).createOrReplaceTempView("ratings")
-    sinks.scan_parquet(spark, paths["movies"]).createOrReplaceTempView("movies")
-    return spark.sql(AVG_RATING_BY_TITLE_SQL)
+    paths = write_ratings_parquet(spark, folder, fresh_dir(spark, "ratings-sql"), ("movies", "ratings"))
+    return sql_over_views(spark, {name: sinks.scan_parquet(spark, path) for name, path in paths.items()},
+                          AVG_RATING_BY_TITLE_SQL)

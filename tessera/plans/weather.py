@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import weather as ops
+from tessera.plans.sql import sql_over_views
 from tessera.session import fresh_dir
 from tessera.sources import sinks
 from tessera.sources.tables import read_table
@@ -175,9 +176,8 @@ def avg_temp_by_country_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per country, in SQL over the Parquet copies of readings and stations."""
     readings_path, stations_path = write_weather_parquet(
         readings(spark, folder), stations(spark, folder), fresh_dir(spark, "weather-sql"))
-    sinks.scan_parquet(spark, readings_path).createOrReplaceTempView("readings")
-    sinks.scan_parquet(spark, stations_path).createOrReplaceTempView("stations")
-    return spark.sql(AVG_TEMP_BY_COUNTRY_SQL)
+    return sql_over_views(spark, {"readings": sinks.scan_parquet(spark, readings_path),
+                                  "stations": sinks.scan_parquet(spark, stations_path)}, AVG_TEMP_BY_COUNTRY_SQL)
 
 
 def max_temp_by_station_broadcast(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,3 +76,12 @@ def test_co_partitioned_join_agrees_and_adds_no_exchange(spark, medium):
     joined = wops.readings_with_stations(r, s, co_partition=6)
     assert plan_text(joined).count("Exchange hashpartitioning") == 2
     assert sorted(map(tuple, joined.collect())) == plain
+
+
+def test_sql_leaves_the_views_of_the_session_alone(spark):
+    spark.range(3).createOrReplaceTempView("crates")
+    assert sql_over_views(spark, {"crates": spark.range(5), "lids": spark.range(2)},
+                          "SELECT count(*) FROM crates JOIN lids USING (id)").first()[0] == 2
+    assert spark.table("crates").count() == 3
+    assert not spark.catalog.tableExists("lids")
+    spark.catalog.dropTempView("crates")
