@@ -62,7 +62,9 @@ def genre_rating_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` movies with most ratings (ties by id), unknown movies included with a null title."""
-    return (avg_rating_by_movie(ratings, movies, keep_unknown=True)
+    top = rating_sums(ratings).orderBy(F.col("n").desc(), F.col("movie_id").asc()).limit(k)
+    return (top.join(movies.select("movie_id", "title"), "movie_id", "left")
+            .select("movie_id", "title", (F.col("s") / F.col("n")).alias("avg_rating"), F.col("n").alias("n_ratings"))
             .orderBy(F.col("n_ratings").desc(), F.col("movie_id").asc()).limit(k))
 
 
