@@ -2,8 +2,9 @@
 
 Texts with the same n-grams are one text from the start.  MinHash values of the rest are cut into bands; texts that
 share a band meet, and each such pair is checked on its full n-gram sets.  In a small bucket all pairs are checked.  In
-a large one every text is checked against one of them, drawn anew for every band, and those that are not similar to it
-meet among themselves in the next pass, so work stays in proportion to the number of texts.
+a large one every text is checked against one of them, drawn anew for every band.  Where a large bucket then still
+holds several groups, its texts are checked against texts drawn from the other groups, for as long as that finds links.
+So work stays in proportion to the number of texts, however large a group of near copies is.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ THRESHOLD = 0.8
 #: 20 bands of 6 values find a pair of similarity 0.8 with a probability above 0.997.
 BANDS, ROWS = 20, 6
 SMALL_BUCKET = 16
+#: Texts drawn from a large bucket in each pass after the first.
+LATER_DRAWS = 4
 
 
 def band_recall(similarity: float, bands: int = BANDS, rows: int = ROWS) -> float:
@@ -79,23 +82,26 @@ def _similarity_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                          names=["a", "b", "similarity"])
 
 
-def _pairs(buckets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs to check and, of large buckets, the members with the text each was paired with."""
-    order = F.xxhash64(F.lit(turn), "bucket", "node")
-    # The few texts left over in later passes are unlike each other, so ever larger buckets are checked in full.
-    small_bucket = SMALL_BUCKET * 4 ** turn
-    sizes = buckets.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min(F.struct(order.alias("o"), F.col("node"))).alias("hub"))
-    sizes = stored(sizes.where("n > 1").select("bucket", "n", F.col("hub.node").alias("hub")), "near-buckets")
-    members = lookup(buckets, sizes, "bucket", "n").where("n is not null")
-    small = (members.where(F.col("n") <= small_bucket).groupBy("bucket")
+def _pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs to check and the members of large buckets; ``members`` are (bucket, node, root of the node's group).
+
+    Texts that are in one group already need no further check, nor do buckets that hold a single group.
+    """
+    draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(draw), "bucket", "node").alias("order"), "node", "root"))
+             for draw in range(LATER_DRAWS if turn else 1)]
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*draws).alias("drawn"),
+                                          (F.min("root") != F.max("root")).alias("open"))
+    sizes = stored(sizes.where("open").select("bucket", "n", "drawn"), "near-buckets")
+    members = stored(lookup(members, sizes, "bucket", "n").where("n is not null"), "near-members")
+    small = (members.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket")
              .agg(F.sort_array(F.collect_set("node")).alias("nodes")))
     all_pairs = F.flatten(F.transform("nodes", lambda a, i: F.transform(
         F.slice("nodes", i + 2, F.size("nodes")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    large = members.where((F.col("n") > small_bucket) & (F.col("node") != F.col("hub")))
-    large = stored(large.select("bucket", "node", "hub"), "near-large")
-    to_hub = large.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    return small.select(F.explode(all_pairs).alias("p")).select("p.*").union(to_hub).distinct(), large
+    large = members.where(F.col("n") > SMALL_BUCKET)
+    to_drawn = large.select("node", "root", F.explode("drawn").alias("other")).where("root != other.root").select(
+        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+    pairs = small.select(F.explode(all_pairs).alias("p")).select("p.*").union(to_drawn).distinct()
+    return pairs, large.select("bucket", "node")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -135,8 +141,9 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``class_id`` (the smallest id of its group) and ``n_links``.
 
-    ``n_links`` counts the copies of the document and the verified links of its text to other texts.  Texts shorter
-    than an n-gram are compared as a whole.  Null and blank texts are never linked; their class is their own id.
+    ``n_links`` counts the copies of the document and the verified links of its text to other texts; in groups with
+    large buckets these are the links that tie the group together, not all pairs of it.  Texts shorter than an n-gram
+    are compared as a whole.  Null and blank texts are never linked; their class is their own id.
     Repeated rows are copies of each other.
     """
     base = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
@@ -145,22 +152,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(signed.where("digest is not null").groupBy("digest").agg(
         F.min(F.struct("_id", "bands")).alias("first"), F.count("*").alias("copies"))
         .select("digest", F.col("first._id").alias("node"), "first.bands", "copies"), "near-distinct")
-    buckets = texts.where("node is not null").select("node", F.posexplode("bands").alias("band", "key")).select(
-        F.xxhash64("band", "key").alias("bucket"), "node")
-    links, turn = None, 0
+    members = texts.where("node is not null").select("node", F.posexplode("bands").alias("band", "key")).select(
+        F.xxhash64("band", "key").alias("bucket"), "node", F.col("node").alias("root"))
+    links, groups, turn = None, None, 0
     while True:
-        pairs, large = _pairs(buckets, turn)
-        found = stored(_verified(stored(pairs, "near-pairs"), base), "near-links").drop("similarity")
+        pairs, large = _pairs(members, turn)
+        found = stored(_verified(stored(pairs, "near-pairs"), base).select("a", "b"), "near-links")
+        if turn and found.isEmpty():
+            break
         links = found if links is None else links.union(found)
+        ties = found if groups is None else found.union(groups.select("node", "root"))
+        groups = components(ties)
         if large.isEmpty():
             break
-        # Members that their hub did not match meet again among themselves.
-        met = large.withColumn("a", F.least("node", "hub")).withColumn("b", F.greatest("node", "hub"))
-        buckets = stored(met.join(found, ["a", "b"], "left_anti").select("bucket", "node"), "near-left")
+        members = large.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
         turn += 1
-    links = stored(links.distinct(), "near-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    classes = (texts.join(components(links), "node", "left").join(degree, "node", "left")
+    classes = (texts.join(groups, "node", "left").join(degree, "node", "left")
                .select("digest", "copies", F.coalesce("root", "node").alias("class_id"),
                        (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"))
                .where("copies > 1 or n_links > 0"))
