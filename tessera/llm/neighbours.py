@@ -1,10 +1,10 @@
-"""Near-duplicate texts: a similarity join on the word n-grams of texts.
+"""Near-duplicate texts: an exact similarity join on the word n-grams of texts.
 
-Texts with the same n-grams are one text from the start.  MinHash values of the rest are cut into bands; texts that
-share a band meet, and each such pair is checked on its full n-gram sets.  In a small bucket all pairs are checked.  In
-a large one every text is checked against one of them, drawn anew for every band.  Where a large bucket then still
-holds several groups, its texts are checked against texts drawn from the other groups, for as long as that finds links.
-So work stays in proportion to the number of texts, however large a group of near copies is.
+Texts with the same n-grams are one text from the start.  The n-grams of every other text are put in one order for all
+texts, rare ones first.  Two texts that reach the threshold then share an n-gram among the first fifth of each, its
+prefix, so only such texts are compared.  Where few prefixes hold an n-gram, the pairs are listed and checked one by
+one.  Texts joined by an n-gram of many prefixes form a crowd, in which all texts of like length are compared, block by
+block; a block's links are summed up in its task, so a large group of near copies never becomes a list of its pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import lookup, stored, words_of
@@ -22,43 +22,63 @@ from tessera.sources.tables import read_table
 
 NGRAM = 5
 THRESHOLD = 0.8
-#: 20 bands of 6 values find a pair of similarity 0.8 with a probability above 0.997.
-BANDS, ROWS = 20, 6
-SMALL_BUCKET = 16
-#: Texts drawn from a large bucket in each pass after the first.
-LATER_DRAWS = 4
+#: Pairs are listed for n-grams in at most so many prefixes.
+FEW_TEXTS = 16
+#: The order of n-grams comes from about so many texts.  It decides how many pairs are compared, not which are found.
+SAMPLED_TEXTS = 20_000
+COMMON_GRAMS, COMMON_FROM = 100_000, 4
+#: Blocks of a crowd hold about so many n-grams; each text counts as ``TEXT_COST`` more.
+BLOCK_GRAMS, TEXT_COST = 400_000, 200
+#: Texts of neighbouring length classes differ by more than linked texts can.
+LENGTH_CLASS = 1.01 / THRESHOLD
+_POWERS = np.random.default_rng(11).integers(1, 1 << 63, NGRAM, dtype=np.uint64) | np.uint64(1)
 
 
-def band_recall(similarity: float, bands: int = BANDS, rows: int = ROWS) -> float:
-    """The probability that two texts of this similarity share a band."""
-    return 1 - (1 - similarity ** rows) ** bands
+def _gram_hashes(words: pa.ListScalar) -> np.ndarray:
+    """The distinct n-grams of a text, ascending, from the hashes of its words."""
+    hashed = words.values.to_numpy().astype(np.uint64)
+    if not len(hashed):
+        return hashed
+    size = min(NGRAM, len(hashed))
+    grams = sum(hashed[k:len(hashed) - size + 1 + k] * _POWERS[k] for k in range(size))
+    return np.unique(grams ^ (grams >> np.uint64(29)))
 
 
-def _signature_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    random = np.random.default_rng(11)
-    factors = random.integers(1, 1 << 63, (BANDS * ROWS, 1), dtype=np.uint64) | np.uint64(1)
-    mix = random.integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
-    powers = random.integers(1, 1 << 63, NGRAM, dtype=np.uint64) | np.uint64(1)
+def _gram_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests, bands = [], []
-        for words in batch.column(1):
-            hashed = words.values.to_numpy().astype(np.uint64) if len(words) else None
-            if hashed is None:
-                digests.append(None)
-                bands.append(None)
-                continue
-            size = min(NGRAM, len(hashed))
-            grams = sum(hashed[k:len(hashed) - size + 1 + k] * powers[k] for k in range(size))
-            grams = np.unique(grams ^ (grams >> np.uint64(29)))
-            digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-            lowest = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
-            for at in range(0, len(grams), 2048):
-                lowest = np.minimum(lowest, (grams[at:at + 2048] * factors).min(axis=1))
-            keys = ((lowest >> np.uint64(20)).reshape(BANDS, ROWS) * mix).sum(axis=1, dtype=np.uint64)
-            bands.append(keys.astype(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["_id", "digest", "bands"])
+        for words in batch.column(0):
+            yield pa.RecordBatch.from_arrays([pa.array(_gram_hashes(words).astype(np.int64))], names=["gram"])
+
+
+def _common_grams(hashed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that occur often in a sample of the texts, ascending, and how often; at most ``COMMON_GRAMS``."""
+    step = max(1, hashed.count() // SAMPLED_TEXTS)
+    counted = (hashed.where(F.pmod("node", F.lit(step)) == 0).select("words").mapInArrow(_gram_task, "gram long")
+               .groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_FROM)
+               .orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow())
+    grams = counted["gram"].to_numpy().astype(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], counted["n"].to_numpy()[order]
+
+
+def _prefix_task(common: np.ndarray, counts: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, sizes, prefixes = [], [], []
+            for words in batch.column(2):
+                grams = _gram_hashes(words)
+                digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
+                sizes.append(len(grams))
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+                    grams = grams[np.argsort(np.where(common[at] == grams, counts[at], 0), kind="stable")]
+                # A linked text shares at least THRESHOLD of the n-grams, so one of these is among them.
+                least_shared = int(np.ceil(THRESHOLD * len(grams) - 1e-6))
+                prefixes.append(grams[:len(grams) - least_shared + 1].astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()),
+                 pa.array(prefixes, pa.list_(pa.int64()))], names=["_id", "node", "digest", "size", "prefix"])
+    return run
 
 
 def _grams(text: str) -> set[tuple[str, ...]]:
@@ -82,26 +102,105 @@ def _similarity_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                          names=["a", "b", "similarity"])
 
 
-def _pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs to check and the members of large buckets; ``members`` are (bucket, node, root of the node's group).
+def _listed_pairs(postings: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts that can be linked by what is known of their lengths and a shared n-gram's places."""
+    together = postings.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("node", "size", "at"))).alias("texts"))
+    pairs = F.flatten(F.transform("texts", lambda a, i: F.transform(
+        F.slice("texts", i + 2, F.size("texts")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    # Linked texts share no n-gram before the first shared one, so the rest must hold enough.
+    left = F.least(F.col("p.a.size") - F.col("p.a.at"), F.col("p.b.size") - F.col("p.b.at"))
+    needed = THRESHOLD / (1 + THRESHOLD) * (F.col("p.a.size") + F.col("p.b.size")) - 1e-6
+    return (together.where(F.size("texts") > 1).select(F.explode(pairs).alias("p")).where(left >= needed)
+            .select(F.col("p.a.node").alias("a"), F.col("p.b.node").alias("b")).distinct())
+
+
+def _shared_grams(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each text of one list shares with each of the other."""
+    known = np.intersect1d(np.concatenate(one), np.concatenate(other))
+    shape = len(one), len(other)
+    shared = np.zeros(shape, np.float32)
+    sides = []
+    for texts in (one, other):
+        text, gram = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
+        held = np.isin(gram, known)
+        text, gram = text[held], np.searchsorted(known, gram[held])
+        order = np.argsort(gram, kind="stable")
+        sides.append((text[order], gram[order], np.bincount(gram, minlength=len(known))))
+    (text_a, gram_a, uses_a), (text_b, gram_b, uses_b) = sides
+    # N-grams of many texts are columns of a matrix product; the pairs of the others are counted one by one.
+    many = uses_a * uses_b * 200 > shared.size
+    columns = np.flatnonzero(many)
+    for at in range(0, len(columns), 1024):
+        part = columns[at:at + 1024]
+        matrices = []
+        for text, gram, n in ((text_a, gram_a, len(one)), (text_b, gram_b, len(other))):
+            held = np.isin(gram, part)
+            matrix = np.zeros((n, len(part)), np.float32)
+            matrix[text[held], np.searchsorted(part, gram[held])] = 1
+            matrices.append(matrix)
+        shared += matrices[0] @ matrices[1].T
+    text_a, gram_a = text_a[~many[gram_a]], gram_a[~many[gram_a]]
+    starts, ends = np.cumsum(uses_b) - uses_b, np.cumsum(uses_b[gram_a])
+    at = 0
+    while at < len(gram_a):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + (1 << 22))))
+        n = uses_b[gram_a[at:to]]
+        places = np.arange(n.sum()) + np.repeat(starts[gram_a[at:to]] - np.cumsum(n) + n, n)
+        shared += np.bincount(np.repeat(text_a[at:to], n) * len(other) + text_b[places],
+                              minlength=shared.size).reshape(shape)
+        at = to
+    return shared
+
+
+LINK_SCHEMA = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    Texts that are in one group already need no further check, nor do buckets that hold a single group.
-    """
-    draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(draw), "bucket", "node").alias("order"), "node", "root"))
-             for draw in range(LATER_DRAWS if turn else 1)]
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*draws).alias("drawn"),
-                                          (F.min("root") != F.max("root")).alias("open"))
-    sizes = stored(sizes.where("open").select("bucket", "n", "drawn"), "near-buckets")
-    members = stored(lookup(members, sizes, "bucket", "n").where("n is not null"), "near-members")
-    small = (members.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket")
-             .agg(F.sort_array(F.collect_set("node")).alias("nodes")))
-    all_pairs = F.flatten(F.transform("nodes", lambda a, i: F.transform(
-        F.slice("nodes", i + 2, F.size("nodes")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    large = members.where(F.col("n") > SMALL_BUCKET)
-    to_drawn = large.select("node", "root", F.explode("drawn").alias("other")).where("root != other.root").select(
-        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-    pairs = small.select(F.explode(all_pairs).alias("p")).select("p.*").union(to_drawn).distinct()
-    return pairs, large.select("bucket", "node")
+
+def _block_task(rows: pa.Table) -> pa.Table:
+    """Compares two blocks, or one with itself, and ties every linked text to one text of its group."""
+    rows = rows.combine_chunks()
+    low, i, high, j = (rows[name][0].as_py() for name in ("low", "i", "high", "j"))
+    length, block, nodes = (rows[name].to_numpy() for name in ("length", "block", "node"))
+    one, other = np.flatnonzero((length == low) & (block == i)), np.flatnonzero((length == high) & (block == j))
+    if not len(one) or not len(other):
+        return LINK_SCHEMA.empty_table()
+    grams = [_gram_hashes(words) for words in rows["words"]]
+    sizes = np.array([len(g) for g in grams])
+    shared = _shared_grams([grams[k] for k in one], [grams[k] for k in other]).astype(np.float64)
+    links = shared / (sizes[one][:, None] + sizes[other] - shared) >= THRESHOLD
+    links &= one[:, None] != other
+    first, before = np.arange(len(nodes)), None
+    while before is None or (first != before).any():
+        before = first.copy()
+        first[other] = np.minimum(first[other], np.where(links, first[one][:, None], len(nodes)).min(axis=0))
+        first[one] = np.minimum(first[one], np.where(links, first[other], len(nodes)).min(axis=1))
+    tied = np.flatnonzero(first != np.arange(len(nodes)))
+    return pa.table([pa.array(nodes[tied]), pa.array(nodes[first[tied]])], schema=LINK_SCHEMA)
+
+
+def _crowd_links(crowds: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Compares the texts of every crowd; ``crowds`` are (node, size, copies, root), ``hashed`` (node, words)."""
+    crowds = crowds.withColumn("length", F.floor(F.log("size") / float(np.log(LENGTH_CLASS))))
+    blocks = crowds.groupBy("root", "length").agg(
+        F.ceil(F.sum(F.col("size") + TEXT_COST) / BLOCK_GRAMS).alias("blocks"), F.count("*").alias("n"))
+    blocks = stored(blocks.groupBy("root").agg(F.map_from_entries(F.collect_list(F.struct("length", "blocks")))
+                                               .alias("blocks"), F.sum("n").alias("n")), "near-blocks")
+    placed = lookup(crowds, blocks, "root", "n").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.try_element_at("blocks", F.col("length"))))
+
+    def meetings(step: int) -> Column:
+        """The meetings of a text's block with the blocks of its length class or of a neighbouring one."""
+        def meeting(k: Column) -> Column:
+            ends = [(F.col("length"), F.col("block")), (F.col("length") + step, k)][::-1 if step < 0 else 1]
+            low, high = (ends[0][1], ends[1][1]) if step else (F.least("block", k), F.greatest("block", k))
+            return F.struct(ends[0][0].alias("low"), low.alias("i"), ends[1][0].alias("high"), high.alias("j"))
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.try_element_at("blocks", F.col("length") + step) - 1),
+                           meeting)
+    placed = stored(placed.select("node", "copies", "root", "length", "block", F.flatten(F.array_compact(F.array(
+        *[meetings(step) for step in (-1, 0, 1)]))).alias("meetings")), "near-crowds")
+    words = lookup(hashed, placed, "node", "copies").where("root is not null").dropDuplicates(["node"])
+    return (words.select("node", "words", "root", "length", "block", F.explode("meetings").alias("m"))
+            .select("node", "words", "root", "length", "block", "m.*").groupBy("root", "low", "i", "high", "j")
+            .applyInArrow(_block_task, "a long, b long"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -141,37 +240,39 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``class_id`` (the smallest id of its group) and ``n_links``.
 
-    ``n_links`` counts the copies of the document and the verified links of its text to other texts; in groups with
-    large buckets these are the links that tie the group together, not all pairs of it.  Texts shorter than an n-gram
+    ``n_links`` counts the copies of the document and the verified links of its text to other texts; in large groups
+    these are the links that tie the group together, not all pairs of it.  Texts shorter than an n-gram
     are compared as a whole.  Null and blank texts are never linked; their class is their own id.
     Repeated rows are copies of each other.
     """
-    base = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-    hashed = base.select("_id", F.transform(words_of(F.lower("_text")), lambda w: F.xxhash64(w)).alias("words"))
-    signed = stored(hashed.mapInArrow(_signature_task, "_id long, digest binary, bands array<long>"), "near-signed")
+    base = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"),
+                       F.xxhash64(text_col).alias("node"))
+    hashed = base.select("_id", "node", F.transform(words_of(F.lower("_text")), lambda w: F.xxhash64(w)).alias("words"))
+    signed = stored(hashed.mapInArrow(_prefix_task(*_common_grams(hashed)), "_id long, node long, digest binary, "
+                                      "size int, prefix array<long>"), "near-signed")
     texts = stored(signed.where("digest is not null").groupBy("digest").agg(
-        F.min(F.struct("_id", "bands")).alias("first"), F.count("*").alias("copies"))
-        .select("digest", F.col("first._id").alias("node"), "first.bands", "copies"), "near-distinct")
-    members = texts.where("node is not null").select("node", F.posexplode("bands").alias("band", "key")).select(
-        F.xxhash64("band", "key").alias("bucket"), "node", F.col("node").alias("root"))
-    links, groups, turn = None, None, 0
-    while True:
-        pairs, large = _pairs(members, turn)
-        found = stored(_verified(stored(pairs, "near-pairs"), base).select("a", "b"), "near-links")
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        ties = found if groups is None else found.union(groups.select("node", "root"))
-        groups = components(ties)
-        if large.isEmpty():
-            break
-        members = large.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        turn += 1
+        F.min(F.struct("node", "size", "prefix")).alias("first"), F.count("*").alias("copies"), F.min("_id").alias("id"))
+        .select("digest", "first.*", "copies", "id"), "near-distinct")
+    postings = texts.select("node", "size", F.posexplode("prefix").alias("at", "gram"))
+    frequent = stored(postings.groupBy("gram").agg(F.count("*").alias("n"), F.min("node").alias("first"))
+                      .where(F.col("n") > FEW_TEXTS), "near-frequent")
+    postings = lookup(postings, frequent, "gram", "n")
+    joined = components(postings.where("n is not null").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    crowds = stored(joined.union(joined.select("root", "root").distinct()), "near-joined")
+    pairs = _listed_pairs(postings.where("n is null"))
+    for end in ("a", "b"):
+        pairs = pairs.join(crowds.select(F.col("node").alias(end), F.col("root").alias(f"crowd_{end}")), end, "left")
+    pairs = stored(pairs.where("crowd_a is null or crowd_b is null or crowd_a != crowd_b").select("a", "b"), "near-pairs")
+    found = _verified(pairs, base.select(F.col("node").alias("_id"), "_text")).select("a", "b")
+    inside = _crowd_links(texts.select("node", "size", "copies").join(crowds, "node"), hashed.select("node", "words"))
+    links = stored(found.union(inside), "near-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    classes = (texts.join(groups, "node", "left").join(degree, "node", "left")
-               .select("digest", "copies", F.coalesce("root", "node").alias("class_id"),
-                       (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"))
-               .where("copies > 1 or n_links > 0"))
+    linked = stored(texts.select("digest", "node", "copies", "id").join(components(links), "node", "left")
+                    .join(degree, "node", "left").where("copies > 1 or degree > 0")
+                    .select("digest", "copies", "id", F.coalesce("root", "node").alias("root"),
+                            (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links")), "near-linked")
+    groups = stored(linked.groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("n")), "near-groups")
+    classes = lookup(linked, groups, "root", "n").select("digest", "copies", "class_id", "n_links")
     return lookup(signed.select("_id", "digest"), stored(classes, "near-classes"), "digest", "copies").select(
         F.col("_id").alias(id_col), F.coalesce("class_id", "_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

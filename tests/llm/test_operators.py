@@ -163,6 +163,27 @@ def test_near_duplicate_classes_match_brute_force(spark, monkeypatch, limit):
     assert (got.n_links > 0).tolist() == [got.class_id.tolist().count(c) > 1 for c in got.class_id]
 
 
+def copies_apart(n: int) -> list[str]:
+    """A text and copies that each reach 0.8 with it, but mostly not with each other."""
+    base = prose(5, 400).split()
+    draw = random.Random(8)
+    texts = [" ".join(base)]
+    for i in range(n):
+        words = list(base)
+        for k, at in enumerate(draw.sample(range(0, 396, 6), 7)):
+            words[at] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("block", [neighbours.BLOCK_GRAMS, 20_000])
+def test_near_copies_far_from_each_other_stay_in_one_class(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK_GRAMS", block)
+    texts = copies_apart(250)
+    got = neighbours.near_duplicates(docs(spark, texts)).toPandas().sort_values("doc_id")
+    assert got.class_id.tolist() == brute_force_classes(texts)
+
+
 def test_repeated_passages_go_and_offsets_fit(spark):
     passage = ". ".join(prose(70 + i, 9) for i in range(7)) + "."
     texts = [None, "", prose(4, 30) + ". " + passage, "Start here. " + passage + " The end.", "Short one. Short one."]
