@@ -152,11 +152,11 @@ def _shared_grams(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-LINK_SCHEMA = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+LINK_SCHEMA = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
 
 
 def _block_task(rows: pa.Table) -> pa.Table:
-    """Compares two blocks, or one with itself, and ties every linked text to one text of its group."""
+    """Compares two blocks, or one with itself: every linked text, one text of its group and its number of links."""
     rows = rows.combine_chunks()
     low, i, high, j = (rows[name][0].as_py() for name in ("low", "i", "high", "j"))
     length, block, nodes = (rows[name].to_numpy() for name in ("length", "block", "node"))
@@ -173,8 +173,12 @@ def _block_task(rows: pa.Table) -> pa.Table:
         before = first.copy()
         first[other] = np.minimum(first[other], np.where(links, first[one][:, None], len(nodes)).min(axis=0))
         first[one] = np.minimum(first[one], np.where(links, first[other], len(nodes)).min(axis=1))
-    tied = np.flatnonzero(first != np.arange(len(nodes)))
-    return pa.table([pa.array(nodes[tied]), pa.array(nodes[first[tied]])], schema=LINK_SCHEMA)
+    degrees = np.zeros(len(nodes), np.int64)
+    degrees[one] = links.sum(axis=1)
+    if (low, i) != (high, j):
+        degrees[other] = links.sum(axis=0)
+    tied = np.flatnonzero(degrees)
+    return pa.table([pa.array(nodes[tied]), pa.array(nodes[first[tied]]), pa.array(degrees[tied])], schema=LINK_SCHEMA)
 
 
 def _crowd_links(crowds: DataFrame, hashed: DataFrame) -> DataFrame:
@@ -200,7 +204,7 @@ def _crowd_links(crowds: DataFrame, hashed: DataFrame) -> DataFrame:
     words = lookup(hashed, placed, "node", "copies").where("root is not null").dropDuplicates(["node"])
     return (words.select("node", "words", "root", "length", "block", F.explode("meetings").alias("m"))
             .select("node", "words", "root", "length", "block", "m.*").groupBy("root", "low", "i", "high", "j")
-            .applyInArrow(_block_task, "a long, b long"))
+            .applyInArrow(_block_task, "a long, b long, n long"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -240,10 +244,9 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``class_id`` (the smallest id of its group) and ``n_links``.
 
-    ``n_links`` counts the copies of the document and the verified links of its text to other texts; in large groups
-    these are the links that tie the group together, not all pairs of it.  Texts shorter than an n-gram
-    are compared as a whole.  Null and blank texts are never linked; their class is their own id.
-    Repeated rows are copies of each other.
+    ``n_links`` counts the copies of the document and the verified links of its text to other texts.
+    Texts shorter than an n-gram are compared as a whole.  Null and blank texts are never linked; their class is their
+    own id.  Repeated rows are copies of each other.
     """
     base = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"),
                        F.xxhash64(text_col).alias("node"))
@@ -263,10 +266,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for end in ("a", "b"):
         pairs = pairs.join(crowds.select(F.col("node").alias(end), F.col("root").alias(f"crowd_{end}")), end, "left")
     pairs = stored(pairs.where("crowd_a is null or crowd_b is null or crowd_a != crowd_b").select("a", "b"), "near-pairs")
-    found = _verified(pairs, base.select(F.col("node").alias("_id"), "_text")).select("a", "b")
+    found = _verified(pairs, base.select(F.col("node").alias("_id"), "_text"))
+    found = found.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                         .alias("link")).select("link.*", F.lit(1).cast("long").alias("n"))
     inside = _crowd_links(texts.select("node", "size", "copies").join(crowds, "node"), hashed.select("node", "words"))
     links = stored(found.union(inside), "near-links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("degree"))
     linked = stored(texts.select("digest", "node", "copies", "id").join(components(links), "node", "left")
                     .join(degree, "node", "left").where("copies > 1 or degree > 0")
                     .select("digest", "copies", "id", F.coalesce("root", "node").alias("root"),

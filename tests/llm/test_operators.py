@@ -163,6 +163,14 @@ def test_near_duplicate_classes_match_brute_force(spark, monkeypatch, limit):
     assert (got.n_links > 0).tolist() == [got.class_id.tolist().count(c) > 1 for c in got.class_id]
 
 
+def brute_force_links(texts: list) -> list[int]:
+    """Exact copies, and different texts that reach the threshold."""
+    grams = [frozenset(neighbours._grams(t)) if t and t.split() else None for t in texts]
+    copies = Counter(g for g in grams if g)
+    links = {g: sum(len(g & h) >= 0.8 * len(g | h) for h in copies) - 1 for g in copies}
+    return [copies[g] - 1 + links[g] if g else 0 for g in grams]
+
+
 def copies_apart(n: int) -> list[str]:
     """A text and copies that each reach 0.8 with it, but mostly not with each other."""
     base = prose(5, 400).split()
@@ -184,6 +192,23 @@ def test_near_copies_far_from_each_other_stay_in_one_class(spark, monkeypatch, b
     assert got.class_id.tolist() == brute_force_classes(texts)
 
 
+@pytest.mark.parametrize("block", [neighbours.BLOCK_GRAMS, 5000])
+def test_link_counts_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK_GRAMS", block)
+    base = prose(3, 200).split()
+    near = [" ".join(base[:2 * i] + [f"new{i}"] + base[2 * i + 1:190 + i % 40]) for i in range(80)]
+    texts = ODD[:7] + near + near[:3] + [prose(50 + i, 80) for i in range(5)]
+    got = neighbours.near_duplicates(docs(spark, texts)).toPandas().sort_values("doc_id")
+    assert got.n_links.tolist() == brute_force_links(texts) and got.n_links.max() > 70
+
+
+def test_copies_without_an_id_keep_their_group_together(spark):
+    texts = [prose(3, 60)] * 4 + [prose(4, 60)] * 2
+    got = neighbours.near_duplicates(docs(spark, texts, [None, 5, 3, 8, None, None])).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in got) == [
+        (0, 0, 1), (0, 0, 1), (0, 3, 3), (3, 3, 3), (5, 3, 3), (8, 3, 3)]
+
+
 def test_repeated_passages_go_and_offsets_fit(spark):
     passage = ". ".join(prose(70 + i, 9) for i in range(7)) + "."
     texts = [None, "", prose(4, 30) + ". " + passage, "Start here. " + passage + " The end.", "Short one. Short one."]
