@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents.
 
 Texts are cut into units, the lines and sentences.  Units are normalised and reduced to digests, and of every digest
-the earliest occurrence stays.  Later ones go where enough of them follow each other; single common phrases stay.
+the earliest occurrence stays.  Later ones go, alone or in a row, unless they hold only a few words; so stray phrases stay.
 Spans refer to the original text.
 """
 
@@ -19,8 +19,9 @@ from tessera.llm.common import lookup, stored
 from tessera.sources.tables import read_table
 
 _UNIT = re.compile(r"[^.!?\n]+[.!?]*")
-#: Repeated units in a row are removed from this many words on.
-LEAST_WORDS = 25
+#: A repeated unit, or several in a row, goes from this many words on.  Passages are often cut in mid-sentence, so few of
+#: their units repeat as a whole; this only spares stray phrases.
+LEAST_WORDS = 8
 
 
 def units(text: str) -> Iterator[tuple[int, int, int, str]]:

@@ -220,6 +220,16 @@ def test_repeated_passages_go_and_offsets_fit(spark):
     assert cut == rows[0].text and "Start here." in cut and "The end." in cut and len(cut) < 40
 
 
+@pytest.mark.parametrize("n_words", [50, 55, 60])
+def test_passages_cut_in_mid_sentence_lose_their_whole_sentences(spark, n_words):
+    sentences = [prose(80 + i, n) + "." for i, n in enumerate((30, 12, 8, 30))]
+    whole = " ".join(sentences)
+    cut = " ".join(whole.split()[15:15 + n_words])
+    rows = passages.repeated_passages(docs(spark, [whole, prose(90, 12) + " " + cut + " " + prose(91, 12)])).collect()
+    assert [r.doc_id for r in rows] == [1]
+    assert sentences[1] not in rows[0].text and sentences[2] not in rows[0].text and prose(91, 12) in rows[0].text
+
+
 def test_edited_benchmark_passages_are_found(spark):
     items = [prose(200 + i, 20 + i) for i in range(30)] + [None, "too short"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
