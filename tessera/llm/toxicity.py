@@ -26,8 +26,8 @@ DIMENSIONS = 8
 PIECES = (3, 4, 5)
 #: Each average includes so many words without a pull, so that one odd word does not condemn a very short text.
 NEUTRAL_WORDS = 20
-#: The model is fitted on so many labelled texts at most, drawn by a hash of their ids.
-TRAINING_TEXTS = 3000
+#: The model is fitted on so many labelled texts at most, drawn by a hash of their ids, up to half of them toxic.
+TRAINING_TEXTS = 4000
 STEPS, RATE, PENALTY, LEAST_TEXTS = 200, 0.1, 0.005, 5
 THRESHOLD = 0.7
 
@@ -80,30 +80,35 @@ def _bucket_shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return docs, np.concatenate(buckets), np.concatenate(weights)
 
 
-def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> ToxicityModel:
+def train(texts: list[str], toxic: np.ndarray, seed: int = 5, stands_for: np.ndarray | None = None) -> ToxicityModel:
     """Fits embeddings and softmax weights together by gradient steps on the mean log loss.
 
+    ``stands_for`` is the number of texts that each text counts as, one if not given.
     Buckets are scaled to like spread, and a penalty on the length of each embedding clears those without a steady
     effect.  Without texts of both classes every text gets the share of toxic ones.
     """
-    rate = float(np.clip(toxic.mean() if len(toxic) else 0, 1e-3, 1 - 1e-3))
+    part = np.ones(len(texts)) if stands_for is None else stands_for
+    part = part / max(part.sum(), 1e-12)
+    rate = float(np.clip(toxic @ part, 1e-3, 1 - 1e-3))
     bias = float(np.log(rate / (1 - rate)))
     doc, bucket, weight = _bucket_shares(texts)
     often = np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS
     used = often[bucket]
-    doc, bucket, weight = doc[used], bucket[used], weight[used]
+    # Only the buckets in use are kept, numbered anew.
+    doc, bucket, weight = doc[used], (np.cumsum(often, dtype=np.int32) - 1)[bucket[used]], weight[used]
+    buckets = np.flatnonzero(often)
     if not len(doc) or toxic.min() == toxic.max():
         return ToxicityModel({}, bias)
-    scale = 1 / np.sqrt(np.bincount(bucket, weight ** 2, BUCKETS) / len(texts) + 1e-7)
+    scale = 1 / np.sqrt(np.bincount(bucket, weight ** 2 * part[doc], len(buckets)) + 1e-7)
     weight *= scale[bucket].astype(np.float32)
     random = np.random.default_rng(seed)
-    embedding = random.normal(0, 1e-3, (BUCKETS, DIMENSIONS)) * often[:, None]
+    embedding = random.normal(0, 1e-3, (BUCKETS, DIMENSIONS))[buckets]
     direction = random.normal(0, 1, DIMENSIONS)
     direction /= np.linalg.norm(direction)
     for _ in range(STEPS):
         logits = np.bincount(doc, weight * (embedding @ direction)[bucket], len(texts)) + bias
-        error = (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - toxic) / len(texts)
-        slope = np.bincount(bucket, error[doc] * weight, BUCKETS)
+        error = (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - toxic) * part
+        slope = np.bincount(bucket, error[doc] * weight, len(buckets))
         turn = slope @ embedding
         embedding -= RATE * slope[:, None] * direction
         length = np.linalg.norm(embedding, axis=1, keepdims=True)
@@ -111,19 +116,34 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> ToxicityModel:
         direction -= RATE * turn
         bias -= RATE * float(error.sum())
     parts = embedding @ direction * scale
-    return ToxicityModel({int(b): float(parts[b]) for b in np.flatnonzero(parts)}, bias)
+    return ToxicityModel({int(buckets[b]): float(parts[b]) for b in np.flatnonzero(parts)}, bias)
+
+
+def class_draws(n_toxic: int, n_clean: int) -> tuple[int, int]:
+    """How many toxic and clean texts to draw: half of ``TRAINING_TEXTS`` each, or more where the other has fewer."""
+    half = TRAINING_TEXTS // 2
+    return min(n_toxic, max(half, TRAINING_TEXTS - n_clean)), min(n_clean, max(half, TRAINING_TEXTS - n_toxic))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Trains on at most ``TRAINING_TEXTS`` labelled texts; labels without a value or a text are left out."""
-    drawn = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id"))
-             .agg(F.max(label_col).alias("_toxic")).orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_TEXTS))
+    """Trains on at most ``TRAINING_TEXTS`` labelled texts; labels without a value or a text are left out.
+
+    Toxic and clean texts are drawn apart, so that rare toxic ones are not lost, and weighted back to their true shares.
+    """
+    labelled = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id"))
+                .agg((F.max(label_col) > 0).alias("_toxic")))
+    sizes = labelled.agg(F.count_if("_toxic"), F.count_if(~F.col("_toxic"))).first()
+    draws = class_draws(*sizes)
+    in_order = labelled.orderBy(F.xxhash64("_id"), "_id")
+    drawn = in_order.where("_toxic").limit(draws[0]).union(in_order.where("not _toxic").limit(draws[1]))
     # The drawn labels are bounded by TRAINING_TEXTS.
     rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
             .join(F.broadcast(drawn), "_id").orderBy("_id", "_text").limit(TRAINING_TEXTS)
             .select("_text", "_toxic").collect())
-    return train([r["_text"] for r in rows], np.array([float(r["_toxic"]) for r in rows]))
+    toxic = np.array([float(r["_toxic"]) for r in rows])
+    toxic_part, clean_part = (size / max(1, draw) for size, draw in zip(sizes, draws))
+    return train([r["_text"] for r in rows], toxic, stands_for=np.where(toxic > 0, toxic_part, clean_part))
 
 
 def _score_task(model: ToxicityModel):

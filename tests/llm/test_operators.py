@@ -141,6 +141,16 @@ def test_toxicity_learns_and_shares_subwords():
     assert toxicity.train([], np.zeros(0)).probability(0.0, 0) < 0.7
 
 
+def test_rare_toxic_texts_are_drawn_for_training(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 80)
+    seen = {}
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, stands_for: seen.update(toxic=toxic, part=stands_for))
+    table = docs(spark, [prose(i, 5) for i in range(400)])
+    toxicity.fit_toxicity_model(table, table.selectExpr("doc_id", "int(doc_id % 20 = 0) toxic"))
+    assert len(seen["toxic"]) == 80 and seen["toxic"].sum() == 20
+    assert seen["toxic"] @ seen["part"] / seen["part"].sum() == pytest.approx(0.05)
+
+
 def brute_force_classes(texts: list) -> list[int]:
     grams = [neighbours._grams(t) if t and t.split() else set() for t in texts]
     group = list(range(len(texts)))
