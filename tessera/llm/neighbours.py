@@ -246,7 +246,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``n_links`` counts the copies of the document and the verified links of its text to other texts.
     Texts shorter than an n-gram are compared as a whole.  Null and blank texts are never linked; their class is their
-    own id.  Repeated rows are copies of each other.
+    own id.  Repeated rows are copies of each other.  Rows without an id count as copies, but never name a class that
+    has an id.
     """
     base = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"),
                        F.xxhash64(text_col).alias("node"))
