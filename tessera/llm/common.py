@@ -15,9 +15,38 @@ HOT_KEYS = 1000
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared work folder and reads it back, so that lost executors cost no recomputation."""
+    return read_stored(write_stored(df, name), df)
+
+
+def write_stored(df: DataFrame, name: str) -> str:
+    """Writes ``df`` to a new folder of the shared work folder and returns its path."""
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return path
+
+
+def read_stored(path: str, like: DataFrame) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(path)
+
+
+class Replaced:
+    """A table that a loop replaces again and again; only the newest version stays on disk."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self._name, self._path = name, write_stored(df, name)
+        self.table = read_stored(self._path, df)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Stores ``df``, which may read the version before, and then removes that one."""
+        before, self._path = self._path, write_stored(df, self._name)
+        self.table = read_stored(self._path, df)
+        self._remove(before)
+        return self.table
+
+    def _remove(self, path: str) -> None:
+        spark = self.table.sparkSession
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def words_of(text: Column) -> Column:

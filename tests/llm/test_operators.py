@@ -151,8 +151,14 @@ def test_rare_toxic_texts_are_drawn_for_training(spark, monkeypatch):
     assert seen["toxic"] @ seen["part"] / seen["part"].sum() == pytest.approx(0.05)
 
 
+def word_grams(text: str) -> set[tuple[str, ...]]:
+    words = text.lower().encode().split()
+    size = min(neighbours.NGRAM, len(words))
+    return set(zip(*(words[k:] for k in range(size))))
+
+
 def brute_force_classes(texts: list) -> list[int]:
-    grams = [neighbours._grams(t) if t and t.split() else set() for t in texts]
+    grams = [word_grams(t) if t and t.split() else set() for t in texts]
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
@@ -175,7 +181,7 @@ def test_near_duplicate_classes_match_brute_force(spark, monkeypatch, limit):
 
 def brute_force_links(texts: list) -> list[int]:
     """Exact copies, and different texts that reach the threshold."""
-    grams = [frozenset(neighbours._grams(t)) if t and t.split() else None for t in texts]
+    grams = [frozenset(word_grams(t)) if t and t.split() else None for t in texts]
     copies = Counter(g for g in grams if g)
     links = {g: sum(len(g & h) >= 0.8 * len(g | h) for h in copies) - 1 for g in copies}
     return [copies[g] - 1 + links[g] if g else 0 for g in grams]
