@@ -20,14 +20,19 @@ def broadcast_limit(spark) -> int:
 
 
 def measured_bytes(small: DataFrame) -> int:
-    """Approximate in-memory size of a (materialized) small table: its string bytes plus 16 per field.
+    """Approximate in-memory size of a (materialized) small table: 16 bytes per field plus what varies in length.
 
-    Runs one aggregate over ``small``; call it only on a table that is cheap to
-    scan, such as a checkpointed per-file summary.
+    Strings and binaries count with their bytes, arrays, maps and structs with those of their text form.  Runs one
+    aggregate over ``small``; call it only on a table that is cheap to scan, such as a checkpointed per-file summary.
     """
     size = F.lit(0)
-    for name, dtype in small.dtypes:
-        size = size + (F.coalesce(F.octet_length(F.col(name)), F.lit(0)) if dtype == "string" else F.lit(0)) + 16
+    for field in small.schema.fields:
+        kind = field.dataType.typeName()
+        own = F.col(f"`{field.name}`")
+        if kind in ("array", "map", "struct", "variant"):
+            own = own.cast("string")
+        varies = kind in ("string", "binary", "array", "map", "struct", "variant")
+        size = size + (F.coalesce(F.octet_length(own), F.lit(0)) if varies else F.lit(0)) + 16
     total = small.agg(F.sum(size).alias("bytes")).first()["bytes"]
     return int(total or 0)
 

@@ -85,3 +85,9 @@ def test_sql_leaves_the_views_of_the_session_alone(spark):
     assert spark.table("crates").count() == 3
     assert not spark.catalog.tableExists("lids")
     spark.catalog.dropTempView("crates")
+
+
+def test_measured_size_counts_long_arrays_and_binaries(spark):
+    from tessera.operators.joins import measured_bytes
+    table = spark.range(100).selectExpr("id", "sequence(1, 10000) a", "cast(repeat('x', 500) as binary) b")
+    assert measured_bytes(table) > 100 * (2 * 10_000 + 500)
