@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import measured_bytes
@@ -29,6 +29,12 @@ def read_stored(path: str, like: DataFrame) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this run wrote, given by the path that its writer returned."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 class Replaced:
     """A table that a loop replaces again and again; only the newest version stays on disk."""
 
@@ -40,31 +46,27 @@ class Replaced:
         """Stores ``df``, which may read the version before, and then removes that one."""
         before, self._path = self._path, write_stored(df, self._name)
         self.table = read_stored(self._path, df)
-        self._remove(before)
+        remove_written(df.sparkSession, before)
         return self.table
 
-    def _remove(self, path: str) -> None:
-        spark = self.table.sparkSession
-        place = spark._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
-
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space; an empty array for null and blank texts."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, grows: bool = False) -> DataFrame:
     """Left join of ``rows`` to a stored ``table`` with one row per ``key``, safe for keys of any frequency.
 
     ``uses`` names the column of ``table`` with the number of ``rows`` that hold the key.  A table of small
     measured size is broadcast.  Otherwise the at most ``HOT_KEYS`` keys that each hold more than one in
-    ``HOT_KEYS`` of the matching rows are broadcast, their rows are spread evenly, and the rest meet in a shuffle.
+    ``HOT_KEYS`` of the matching rows are broadcast, their rows are spread evenly, and the rest meet in a shuffle.  ``grows`` names tables
+    that grow with ``rows`` and always take this second way.
     """
     values = [c for c in table.columns if c != key]
-    if measured_bytes(table) <= LOOKUP_BROADCAST_BYTES:
+    if not grows and measured_bytes(table) <= LOOKUP_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
-    total = table.agg(F.sum(uses)).first()[0]
+    total = table.agg(F.sum(uses)).first()[0] or 0
     hot = table.where(F.col(uses) * HOT_KEYS > total)
     cold = table.where(F.col(uses) * HOT_KEYS <= total)
     hot_side = hot.select(F.col(key), F.struct(*values).alias("_hot"))

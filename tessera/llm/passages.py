@@ -94,12 +94,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = stored(parts.groupBy("digest").agg(F.min(F.struct("_id", "unit")).alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("digest", F.col("first._id").alias("first_id"),
                                            F.col("first.unit").alias("first_unit"), "n"), "passage-firsts")
-    later = lookup(parts, firsts, "digest", "n").where(
+    later = lookup(parts, firsts, "digest", "n", grows=True).where(
         F.col("n").isNotNull() & ~(F.col("_id").eqNullSafe(F.col("first_id")) & (F.col("unit") == F.col("first_unit"))))
     repeats = stored(later.where("_id is not null").groupBy("_id").agg(
         F.sort_array(F.collect_set("unit")).alias("repeats"), F.sum("n_words").alias("words"), F.count("*").alias("n"))
         .where(F.col("words") >= least_words).drop("words"), "passage-repeats")
-    return (lookup(base, repeats, "_id", "n").where("repeats is not null").select("_id", "_text", "repeats")
+    return (lookup(base, repeats, "_id", "n", grows=True).where("repeats is not null").select("_id", "_text", "repeats")
             .mapInArrow(_cut_task(least_words), "_id long, text string, removed array<struct<start:long,end:long>>")
             .withColumnRenamed("_id", id_col))
 

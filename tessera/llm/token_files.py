@@ -1,12 +1,14 @@
 """Token ids of a document collection in compact binary files.
 
 Documents are dealt into files by ascending id, so the files in order hold one long sequence of ids.  A file is made
-of independently coded blocks (see ``rans``) followed by an index with the place of every block and the length of every
-document.  Tasks read and write a file piece by piece and never hold it whole.
+of independently coded blocks (see ``rans``) followed by an index with the frequency table, the place of every block and
+the length of every document; it can be decoded alone.  Tasks read and write a file piece by piece and never hold it
+whole.  The folder's table ``files`` lists the valid files; others are left from lost tasks.
 
 File layout: ``TOKS``, the blocks, the index, the index's length as 8 bytes, ``TOKS``.  A block is its coder states
-(8 bytes each) and its words (4 bytes each).  The index is a numpy archive with ``first_id``, ``n_ids``, ``crc32``,
-``offset`` and ``n_words`` per block and ``doc_id``, ``has_id`` and ``doc_ids`` (length) per document.
+(8 bytes each) and its words (4 bytes each).  The index is a numpy archive with ``scaled`` (the shared frequencies),
+``first_id``, ``n_ids``, ``crc32``, ``offset`` and ``n_words`` per block and ``doc_id``, ``has_id`` and ``doc_ids``
+(length) per document.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import io
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored
+from tessera.llm.common import remove_written, stored
 from tessera.llm.files import create_file, open_file
 from tessera.llm.rans import BLOCK_IDS, LANES, Block, FrequencyTable, decode_blocks, encode_blocks
 from tessera.session import fresh_dir
@@ -29,9 +32,12 @@ from tessera.sources.tables import read_table
 
 MAGIC = b"TOKS"
 BLOCKS_AT_ONCE = 32
-REMEMBERED_WORDS = 800_000
+#: A file holds about so many bytes of text.  Tasks encode every distinct word once, so larger files cost less.
+FILE_BYTES = 128 << 20
+REMEMBERED_WORDS = 1_500_000
 SUMMING_TASKS = 8
 END_ID = 2
+ENDINGS = b".,;:!?"
 
 
 class WordTokenizer:
@@ -43,19 +49,43 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self.size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        self._type = "H" if self.dtype.itemsize == 2 else "I"
         self._known: dict[bytes, bytes] = {}
+        if self._ids(" ab\n\tcd  ") != self._ids("ab") + self._ids("cd"):
+            raise ValueError(f"{path} encodes white space; only vocabularies that drop it can be used word by word")
+        self._folds_case = self._ids("ABC Xy") == self._ids("abc xy")
+        cut = self._tokenizer.pre_tokenizer
+        self._endings = {mark: self._coded(self._ids(chr(mark))) for mark in ENDINGS
+                         if cut and [piece for piece, _ in cut.pre_tokenize_str("ab" + chr(mark))] == ["ab", chr(mark)]}
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _coded(self, ids: list[int]) -> bytes:
+        return array(self._type, ids).tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encodes new words; a mark that always stands alone is cut from the word's end first."""
+        known, endings = self._known, self._endings
+        stems = {w: w[:-1] if w[-1] in endings and w[-2:-1].isalpha() else w for w in words}
+        new = [w for w in set(stems.values()) if w not in known]
+        for word, coded in zip(new, self._tokenizer.encode_batch_fast(
+                [w.decode() for w in new], add_special_tokens=False)):
+            known[word] = self._coded(coded.ids)
+        for word, stem in stems.items():
+            if word is not stem:
+                known[word] = known[stem] + endings[word[-1]]
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian integers of ``dtype``; none for a null text."""
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        words = (data.lower() if self._folds_case else data).split()
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         new = [w for w in set(words) if w not in known]
         if new:
-            for word, coded in zip(new, self._tokenizer.encode_batch_fast(
-                    [w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(coded.ids, dtype=self.dtype).tobytes()
+            self._learn(new)
         return b"".join([known[w] for w in words])
 
 
@@ -114,7 +144,7 @@ def _write_file(out, plain, dtype: np.dtype, doc_ids: list, lengths: list, table
     columns = np.array(index, dtype=np.int64).reshape(-1, 5).T
     packed = io.BytesIO()
     np.savez_compressed(
-        packed, **dict(zip(("first_id", "n_ids", "crc32", "offset", "n_words"), columns)),
+        packed, scaled=table.scaled, **dict(zip(("first_id", "n_ids", "crc32", "offset", "n_words"), columns)),
         doc_id=np.array([d or 0 for d in doc_ids], dtype=np.int64), has_id=np.array([d is not None for d in doc_ids]),
         doc_ids=np.array(lengths, dtype=np.int64))
     out.write(packed.getvalue() + len(packed.getvalue()).to_bytes(8, "little") + MAGIC)
@@ -129,26 +159,29 @@ def _encode_task(folder: str, scaled: np.ndarray):
                 with out, open_file(row["plain"]) as plain:
                     _write_file(out, plain, np.dtype(f"<u{row['id_bytes']}"), row["doc_ids"], row["lengths"], table)
                 yield pa.RecordBatch.from_pylist(
-                    [{"part": row["part"], "path": uri, "first_id": row["first_id"]}], schema=FILE_SCHEMA)
+                    [{"part": row["part"], "name": uri.rsplit("/", 1)[1], "first_id": row["first_id"]}], schema=FILE_SCHEMA)
     return run
 
 
-FILE_SCHEMA = pa.schema([("part", pa.int32()), ("path", pa.string()), ("first_id", pa.int64())])
+FILE_SCHEMA = pa.schema([("part", pa.int32()), ("name", pa.string()), ("first_id", pa.int64())])
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, id_col: str = "doc_id",
-                      text_col: str = "text") -> tuple[DataFrame, np.ndarray]:
-    """Writes the ids of all texts, each followed by ``end_id``, and returns the list of files and the frequency table.
+                      text_col: str = "text") -> str:
+    """Writes the ids of all texts, each followed by ``end_id``, and returns the folder.
 
-    The list has one row per file: ``part``, ``path`` and ``first_id``, the number of ids in earlier files.  Documents
-    come in ascending order of their integer id, null first and rows of one id by text.  A null text is empty.
+    Its table ``files`` has one row per file: ``part``, ``name`` and ``first_id``, the number of ids in earlier files.
+    Documents come in ascending order of their integer id, null first and rows of one id by text.  A null text is empty.
+    A vocabulary that encodes white space is refused.
     """
+    WordTokenizer(tokenizer_path)
     spark = docs.sparkSession
-    folder = fresh_dir(spark, "token-files")
-    ordered = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-               .repartitionByRange("_id").sortWithinPartitions("_id", "_text")
+    folder, passing = fresh_dir(spark, "token-files"), fresh_dir(spark, "token-plain")
+    rows = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
+    n_files = 1 + int(rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0) // FILE_BYTES
+    ordered = (rows.repartitionByRange(n_files, "_id").sortWithinPartitions("_id", "_text")
                .select(F.spark_partition_id().alias("_part"), "_id", "_text"))
-    plain = stored(ordered.mapInArrow(_tokenize_task(tokenizer_path, folder, end_id), PLAIN_DDL), "token-lists")
+    plain = stored(ordered.mapInArrow(_tokenize_task(tokenizer_path, passing, end_id), PLAIN_DDL), "token-lists")
     # At most SUMMING_TASKS rows, each as long as the vocabulary.
     sums = plain.select("counts").coalesce(SUMMING_TASKS).mapInArrow(_sum_task, "counts array<long>").collect()
     scaled = FrequencyTable.from_counts(np.sum([row["counts"] for row in sums], axis=0)).scaled \
@@ -157,16 +190,18 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = plain.select("part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first_id"))
     tasks = plain.drop("counts").join(starts, "part").repartition(max(1, plain.count()))
-    files = tasks.mapInArrow(_encode_task(folder, scaled), "part int, path string, first_id long")
-    return stored(files, "token-index"), scaled
+    files = tasks.mapInArrow(_encode_task(folder, scaled), "part int, name string, first_id long")
+    files.write.parquet(f"{folder}/files")
+    if sums:
+        remove_written(spark, passing)
+    return folder
 
 
 class TokenFile:
     """A written file, open for reading from any position."""
 
-    def __init__(self, source, scaled: np.ndarray):
+    def __init__(self, source):
         self._source = source
-        self._table = FrequencyTable(scaled)
         size = source.size()
         source.seek(size - 12)
         tail = source.read(12)
@@ -175,6 +210,7 @@ class TokenFile:
         length = int.from_bytes(tail[:8], "little")
         source.seek(size - 12 - length)
         self.index = dict(np.load(io.BytesIO(source.read(length))))
+        self._table = FrequencyTable(self.index["scaled"])
 
     def _blocks(self, first: int, last: int) -> np.ndarray:
         blocks = []
@@ -216,21 +252,22 @@ class TokenFile:
             start += int(length)
 
 
-def _read_task(scaled: np.ndarray, with_ids: bool):
+def _read_task(folder: str, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                path = f"{folder}/{row['name']}"
                 rows: list[dict] = []
                 size = 0
-                with open_file(row["path"]) as source:
-                    for doc_id, start, pieces in TokenFile(source, scaled).documents():
+                with open_file(path) as source:
+                    for doc_id, start, pieces in TokenFile(source).documents():
                         crc = 0
                         for piece in pieces:
                             crc = zlib.crc32(piece.astype("<u4").tobytes(), crc)
                         length = sum(map(len, pieces))
                         rows.append({"doc_id": doc_id, "start": row["first_id"] + start, "n_tokens": length,
-                                     "ids_crc32": crc, "ids": np.concatenate(pieces) if with_ids else None})
-                        size += length if with_ids else 1
+                                     "ids_crc32": crc, "path": path, "ids": np.concatenate(pieces) if with_ids else None})
+                        size += length if with_ids else 100
                         if size > 1_000_000:
                             yield pa.RecordBatch.from_pylist(rows, schema=READ_SCHEMA)
                             rows, size = [], 0
@@ -240,19 +277,22 @@ def _read_task(scaled: np.ndarray, with_ids: bool):
 
 
 READ_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()),
-                         ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))])
+                         ("ids_crc32", pa.int64()), ("path", pa.string()), ("ids", pa.list_(pa.int32()))])
 
 
-def read_token_files(files: DataFrame, scaled: np.ndarray, with_ids: bool = True) -> DataFrame:
-    """One row per document of the files: id, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked for, ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """One row per document of a folder of token files: id, ``start``, ``n_tokens``, ``ids_crc32``, ``path`` and ``ids``.
+
+    ``start`` counts the ids of all documents before it, ``path`` is its file.  ``ids`` are null if not asked for.
+    """
+    files = spark.read.schema("part int, name string, first_id long").parquet(f"{folder}/files")
     return files.repartition(max(1, files.count())).mapInArrow(
-        _read_task(scaled, with_ids), "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+        _read_task(folder, with_ids), "doc_id long, start long, n_tokens long, ids_crc32 long, path string, ids array<int>")
 
 
 def tokenize_to_files(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Writes the token files of ``docs`` and returns what they hold: place, length and checksum of every document."""
-    files, scaled = write_token_files(docs, tokenizer_path)
-    return read_token_files(files, scaled, with_ids=False).drop("ids")
+    """Writes the token files of ``docs`` and returns what they hold: place, length, checksum and file of every document."""
+    return read_token_files(docs.sparkSession, write_token_files(docs, tokenizer_path), with_ids=False).drop("ids")
 
 
 def default_tokenizer() -> str:

@@ -92,17 +92,24 @@ def test_token_files_hold_the_tokenizers_ids(spark):
     path = token_files.default_tokenizer()
     whole = Tokenizer.from_file(path)
     got = {}
-    files, scaled = token_files.write_token_files(docs(spark, ODD), path)
-    for row in token_files.read_token_files(files, scaled).collect():
+    texts = ODD + ["Don't stop. WORD, word; Ends… 3rd. e.g.. naïve! A's? IT'S. ÉTÉ."]
+    folder = token_files.write_token_files(docs(spark, texts), path)
+    for row in token_files.read_token_files(spark.newSession(), folder).collect():
         got[row.doc_id] = row
     start = 0
-    for i, text in enumerate(ODD):
+    for i, text in enumerate(texts):
         ids = whole.encode(text or "", add_special_tokens=False).ids + [token_files.END_ID]
         assert got[i].ids == ids and got[i].start == start
         assert got[i].ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
 
 
+def test_vocabulary_that_keeps_white_space_is_refused(spark):
+    path = token_files.default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")
+    with pytest.raises(ValueError, match="white space"):
+        token_files.write_token_files(docs(spark, ["a b"]), path)
+
+
 @pytest.mark.parametrize("limit", [common.LOOKUP_BROADCAST_BYTES, 0])
 def test_archives_keep_payloads_in_chunks(spark, monkeypatch, limit):
     monkeypatch.setattr(common, "LOOKUP_BROADCAST_BYTES", limit)
