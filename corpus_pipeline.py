@@ -36,22 +36,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which no benchmark item was found."""
+    """Documents in which no benchmark item was found; those without an id or a text stay."""
     found = find_benchmark(docs, read_table(spark, folder, "benchmark"))
     return _keep(docs, found.select("doc_id").distinct(), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it, to the nearest whole number; documents not taken go."""
+    """Each document as often as the mix takes it, to the nearest whole number; documents not taken go.
+
+    Rows with one id, or without any, are all repeated as often as the one that is taken most.
+    """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
-    taken = mix_sources(docs).select("doc_id", copies.alias("_copies")).where("_copies > 0")
-    taken = stored(taken.dropDuplicates(["doc_id"]), "taken-ids")
-    return docs.join(taken, "doc_id").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max(copies).alias("copies")).where("copies > 0")
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    repeated = rows.join(stored(taken, "taken-ids"), F.col("id").eqNullSafe(F.col("of")))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Writes the token files; returns the place, length and checksum of every document in them."""
+    """Writes the token files; returns the file, place, length and checksum of every document; a null text is empty."""
     return tokenize_to_files(docs, default_tokenizer())
 
 
