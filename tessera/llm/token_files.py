@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,76 +36,110 @@ BLOCKS_AT_ONCE = 32
 #: A file holds about so many bytes of text.  Tasks encode every distinct word once, so larger files cost less.
 FILE_BYTES = 128 << 20
 REMEMBERED_WORDS = 1_500_000
+TEXTS_AT_ONCE = 4096
 SUMMING_TASKS = 8
 END_ID = 2
-ENDINGS = b".,;:!?"
+#: Marks that tokenizers commonly part from the word before them.
+MARKS = ".,;:!?#$%&*"
+#: Letters up to the end of the extended Latin blocks never combine with each other.
+LATIN_END = 0x250
 
 
-class WordTokenizer:
-    """Token ids of texts under a vocabulary that drops white space, so every word is encoded on its own and once."""
+class _Letters(dict):
+    """How a tokenizer writes single letters for its model; those that may depend on their neighbours become NUL."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._normalizer, self._cut = tokenizer.normalizer, tokenizer.pre_tokenizer
+        # Letters can only be looked up one by one if a run of them stays in one piece.
+        self._usable = self._cut is not None and len(self._cut.pre_tokenize_str("abc\u00e9")) == 1
+
+    def __missing__(self, code: int) -> str:
+        letter = self._normalizer.normalize_str(chr(code)) if self._normalizer else chr(code)
+        plain = self._usable and code < LATIN_END and len(letter) == 1 and letter.isalpha() and chr(code).isalpha()
+        self[code] = self._cut.pre_tokenize_str(letter)[0][0] if plain else "\0"
+        return self[code]
+
+
+class WordTokenizer(dict):
+    """Token ids of texts under a vocabulary that drops white space, so every word is encoded on its own and once.
+
+    As a dictionary it holds the coded ids of the words met so far.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self.size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._type = "H" if self.dtype.itemsize == 2 else "I"
-        self._known: dict[bytes, bytes] = {}
-        if self._ids(" ab\n\tcd  ") != self._ids("ab") + self._ids("cd"):
+        if self._coded(" ab\n\tcd  ") != self._coded("ab") + self._coded("cd"):
             raise ValueError(f"{path} encodes white space; only vocabularies that drop it can be used word by word")
-        self._folds_case = self._ids("ABC Xy") == self._ids("abc xy")
+        self._folds_case = self._coded("ABC Xy") == self._coded("abc xy")
+        self._letters, self._model = _Letters(self._tokenizer), self._tokenizer.model
         cut = self._tokenizer.pre_tokenizer
-        self._endings = {mark: self._coded(self._ids(chr(mark))) for mark in ENDINGS
-                         if cut and [piece for piece, _ in cut.pre_tokenize_str("ab" + chr(mark))] == ["ab", chr(mark)]}
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _coded(self, ids: list[int]) -> bytes:
-        return array(self._type, ids).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encodes new words; a mark that always stands alone is cut from the word's end first."""
-        known, endings = self._known, self._endings
-        stems = {w: w[:-1] if w[-1] in endings and w[-2:-1].isalpha() else w for w in words}
-        new = [w for w in set(stems.values()) if w not in known]
-        for word, coded in zip(new, self._tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False)):
-            known[word] = self._coded(coded.ids)
-        for word, stem in stems.items():
-            if word is not stem:
-                known[word] = known[stem] + endings[word[-1]]
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian integers of ``dtype``; none for a null text."""
-        data = (text or "").encode()
-        words = (data.lower() if self._folds_case else data).split()
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in set(words) if w not in known]
-        if new:
-            self._learn(new)
-        return b"".join([known[w] for w in words])
+        self._marks = MARKS if cut and [piece for piece, _ in cut.pre_tokenize_str("ab" + MARKS)] == ["ab", MARKS] else ""
+
+    def _coded(self, text: str) -> bytes:
+        return array(self._type, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.translate(self._letters)
+        stem = text.rstrip(self._marks) if self._marks else text
+        if "\0" not in letters:
+            # Plain words go straight to the model, without the steps that prepare any text for it.
+            coded = array(self._type, [token.id for token in self._model.tokenize(letters)]).tobytes()
+        elif len(stem) < len(text) and stem[-1:].isalpha():
+            # Marks at the end stand apart, so the word before them is encoded only once.
+            coded = self[stem.encode()] + self[text[len(stem):].encode()]
+        else:
+            coded = self._coded(text)
+        self[word] = coded
+        return coded
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text followed by ``end_id``, and how many belong to every text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        self[b""] = b""
+        texts = pc.fill_null(texts, "")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self._folds_case else texts)
+        numbered = words.flatten().dictionary_encode()
+        # One piece of ids per distinct word, and the end mark as the last.
+        pieces = [self[word] for word in numbered.dictionary.cast(pa.binary()).to_pylist()]
+        pieces.append(array(self._type, [end_id]).tobytes())
+        lengths = np.array([len(piece) for piece in pieces]) // self.dtype.itemsize
+        starts, pool = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(pieces), self.dtype)
+        last_words = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+        used = np.insert(numbered.indices.to_numpy().astype(np.int64), last_words, len(pieces) - 1)
+        sizes = lengths[used]
+        ends = np.cumsum(sizes)
+        places = np.repeat(starts[used] - ends + sizes, sizes)
+        places += np.arange(ends[-1])
+        ids = pool[places]
+        return ids, np.diff(ends[last_words + np.arange(len(texts))], prepend=0)
 
 
 def _tokenize_task(path: str, folder: str, end_id: int):
     """Writes the plain ids of one ordered partition to a file and reports it with the use of every id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(path)
-        end = np.array([end_id], dtype=tokenizer.dtype).tobytes()
         counts = np.zeros(max(tokenizer.size, end_id + 1), dtype=np.int64)
         part, out, uri, doc_ids, lengths = None, None, None, [], []
         for batch in batches:
-            for part, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                piece = batch.slice(at, TEXTS_AT_ONCE)
                 if out is None:
+                    part = piece.column(0)[0].as_py()
                     uri, out = create_file(folder, f"plain-{part:06d}.ids")
-                ids = tokenizer.encode(text) + end
-                out.write(ids)
-                counts += np.bincount(np.frombuffer(ids, tokenizer.dtype), minlength=len(counts))
-                doc_ids.append(doc_id)
-                lengths.append(len(ids) // tokenizer.dtype.itemsize)
+                ids, sizes = tokenizer.encode(piece.column(2), end_id)
+                out.write(ids.tobytes())
+                counts += np.bincount(ids, minlength=len(counts))
+                doc_ids += piece.column(1).to_pylist()
+                lengths += sizes.tolist()
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({
