@@ -132,3 +132,19 @@ def avg_rating_by_genre_join_first(ratings: DataFrame, movies: DataFrame) -> Dat
     return (ratings.join(movie_genres(movies), "movie_id")
             .groupBy("genre")
             .agg((F.sum("rating") / F.count(F.lit(1))).alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings")))
+
+
+def avg_rating_by_tag(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Mean rating per tag over the taggers' own ratings: ``(tag, avg_rating, n_ratings, n_movies)``.
+
+    Tags are compared without case and outer spaces.  A tag counts once per user and movie, however often it was given;
+    every rating of that movie by that user counts.  Both sides are reduced to one row per user, movie (and tag) before
+    they meet on both keys, so neither an active user nor a popular movie fills a task.
+    """
+    given = tags.select("user_id", "movie_id", F.trim(F.lower("tag")).alias("tag")).distinct()
+    rated = ratings.groupBy("user_id", "movie_id").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
+    per_movie = given.join(rated, ["user_id", "movie_id"]).groupBy("tag", "movie_id").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"))
+    return per_movie.groupBy("tag").agg(
+        (F.sum("total") / F.sum("n")).alias("avg_rating"), F.sum("n").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_movies"))

@@ -7,7 +7,7 @@ one row per task, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import initial, space_tokens, whitespace_tokens
@@ -71,3 +71,20 @@ def avg_word_length_truncated(lines: DataFrame, mode: str = "whitespace") -> Dat
 
 def line_count(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def distinctive_words(lines: DataFrame, n_files: int, k: int = 10) -> DataFrame:
+    """Per file the ``k`` words that set it apart: ``(doc_id, rank, word, n, n_files, score)``.
+
+    A word's score is its occurrences in the file times the logarithm of ``n_files``, the number of all files, over the
+    number of files that hold it.  Case is folded; words of every file score 0 and never appear.  Ties go by word.
+    """
+    counts = (lines.select("doc_id", F.explode(whitespace_tokens(F.col("line"))).alias("word"))
+              .groupBy("doc_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    # Words of all files drop out before the join, so the most frequent ones meet nothing in it.
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < n_files)
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("n") * F.log(F.lit(float(n_files)) / F.col("n_files")), 6)).where("score > 0")
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "doc_id", "rank", "word", "n", "n_files", "score")

@@ -313,8 +313,48 @@ FEED_TOP10_WORDS_PER_3S_SQL = "SELECT window_start, word, n FROM (SELECT *, row_
     ")) WHERE r <= 10 ORDER BY window_start, n DESC, word"
 TEMPERATURE_PAIRS_SQL = _with(READINGS) + " SELECT year, temp_tenths FROM present"
 
+DAILY_STATION_TEMPERATURES_SQL = _with(READINGS) + r"""
+SELECT station_id, year || month || day AS day, CAST(min(temp_tenths) AS DOUBLE) / 10 AS min_temp,
+       CAST(max(temp_tenths) AS DOUBLE) / 10 AS max_temp, CAST(avg(temp_tenths) AS DOUBLE) / 10 AS avg_temp,
+       count(*) AS n_readings
+FROM present GROUP BY 1, 2"""
+MESSAGE_ARCHIVE_SQL = r"""
+WITH whole AS (
+  SELECT f[1] AS message_id, arrived_at, f, len(f) AS k,
+         row_number() OVER (PARTITION BY f[1] ORDER BY arrived_at, line) AS delivery
+  FROM (SELECT arrived_at, line, string_split(line, '|') AS f FROM tweet_lines)
+  WHERE len(f) >= 10 AND f[1] <> ''
+)
+SELECT message_id, arrived_at,
+       CASE WHEN regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS created_at,
+       f[3] AS hashtags, CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS sentiment,
+       f[5] AS city, array_to_string(f[7:k - 3], '|') AS text, f[k - 2] AS country
+FROM whole WHERE delivery = 1"""
+DISTINCTIVE_WORDS_SQL = _with(WS_TOKENS) + r""",
+counts AS (SELECT doc_id, lower(word) AS word, count(*) AS n FROM ws_tokens GROUP BY 1, 2),
+scored AS (
+  SELECT doc_id, word, n, count(*) OVER (PARTITION BY word) AS n_files,
+         round(n * ln((SELECT count(*) FROM text_files) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+),
+ranked AS (
+  SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+         word, n, n_files, score
+  FROM scored WHERE score > 0
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+AVG_RATING_BY_TAG_SQL = _with(RATINGS, TAGS) + r""",
+given AS (SELECT DISTINCT user_id, movie_id, trim(lower(tag), ' ') AS tag FROM tg)
+SELECT g.tag, avg(r.rating) AS avg_rating, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies
+FROM given g JOIN rt r USING (user_id, movie_id) GROUP BY g.tag"""
+
 
 ORACLE_SQL: dict[str, str] = {
+    "daily_station_temperatures": DAILY_STATION_TEMPERATURES_SQL,
+    "stream_message_archive": MESSAGE_ARCHIVE_SQL,
+    "distinctive_words_by_file": DISTINCTIVE_WORDS_SQL,
+    "avg_rating_by_tag": AVG_RATING_BY_TAG_SQL,
     "max_temp_by_station_broadcast": MAX_TEMP_BY_STATION_NAME_SQL,
     "avg_temp_by_month_unfiltered": AVG_TEMP_BY_MONTH_WITH_MISSING_SQL,
     "temperature_pairs_map_only": TEMPERATURE_PAIRS_SQL,

@@ -58,10 +58,6 @@ def movie_genres(spark: SparkSession, folder: str) -> DataFrame:
     return ops.movie_genres(movies(spark, folder))
 
 
-def avg_rating_by_movie_table(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.avg_rating_by_movie(ratings(spark, folder), movies(spark, folder))
-
-
 def most_rated_movies(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     return ops.most_rated_movies(ratings(spark, folder), movies(spark, folder), k)
 
@@ -168,3 +164,8 @@ def avg_rating_by_title_sql(spark: SparkSession, folder: str) -> DataFrame:
     paths = write_ratings_parquet(spark, folder, fresh_dir(spark, "ratings-sql"), ("movies", "ratings"))
     return sql_over_views(spark, {name: sinks.scan_parquet(spark, path) for name, path in paths.items()},
                           AVG_RATING_BY_TITLE_SQL)
+
+
+def avg_rating_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """How well people rate the movies they tag, per tag."""
+    return ops.avg_rating_by_tag(tags(spark, folder), ratings(spark, folder))

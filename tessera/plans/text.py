@@ -173,3 +173,8 @@ def word_pairs_map_only(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "word-pairs")
     word_pairs_to_text(lines(spark, folder), out)
     return sinks.read_key_value_text(spark, out, "word", "one", value_type="int")
+
+
+def distinctive_words_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words of every file that set it apart from the rest of the collection."""
+    return ops.distinctive_words(lines(spark, folder), documents(spark, folder).count(), TOP_K)

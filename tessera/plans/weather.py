@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import weather as ops
+from tessera.operators.daily_store import DailyTemperatures
 from tessera.plans.sql import sql_over_views
 from tessera.session import fresh_dir
 from tessera.sources import sinks
@@ -201,3 +202,17 @@ def temperature_pairs_map_only(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "temperature-pairs")
     temperature_pairs_to_text(read_table(spark, folder, "weather_lines"), out)
     return sinks.read_key_value_text(spark, out, "year", "temp_tenths", value_type="int")
+
+
+def daily_station_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily lowest, highest and mean temperature per station, from a stored table that takes in files as they arrive.
+
+    The files of all but the last month of receipt arrive first; then the whole folder is offered again, of which only
+    the last month's files are new.
+    """
+    lines = read_table(spark, folder, "weather_lines")
+    received = F.substring("source_file", 1, len("obs-yyyy-mm"))
+    store = DailyTemperatures(spark, fresh_dir(spark, "daily-temperatures"))
+    store.take_in(lines.where(received < lines.agg(F.max(received)).first()[0]))
+    store.take_in(lines)
+    return store.table()

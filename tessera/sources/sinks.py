@@ -23,13 +23,26 @@ def write_key_value_text(df: DataFrame, path: str, key: str, value: str,
     """Write ``key<TAB>value`` lines into ``files`` files, each sorted by key.
 
     Rows are hash-partitioned on the key, as a MapReduce job with ``files``
-    reducers would do, and sorted inside each file.
+    reducers would do, and sorted inside each file.  A reducer without keys
+    leaves an empty file.
     """
     dtypes = dict(df.dtypes)
     line = F.concat_ws("\t", _as_text(F.col(key), dtypes[key]), _as_text(F.col(value), dtypes[value]))
     (df.repartitionById(files, F.pmod(F.hash(key), F.lit(files))).sortWithinPartitions(key)
        .select(line.alias("value"))
        .write.mode(mode).text(path))
+    _add_empty_files(df.sparkSession, path, files)
+
+
+def _add_empty_files(spark: SparkSession, path: str, files: int) -> None:
+    """Spark writes no file for most empty partitions; this adds the missing ones under the next free part numbers."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    written = {int(status.getPath().getName().split("-")[1]) for status in store.listStatus(folder)
+               if status.getPath().getName().startswith("part-")}
+    free = (number for number in range(files) if number not in written)
+    for number, _ in zip(free, range(files - len(written))):
+        store.create(spark._jvm.org.apache.hadoop.fs.Path(folder, f"part-{number:05d}-empty.txt"), False).close()
 
 
 def read_key_value_text(spark: SparkSession, path: str, key: str, value: str,
@@ -55,21 +68,29 @@ def write_tuple_text(df: DataFrame, path: str, columns: list[str], name: str = "
     out.write.mode(mode).text(path)
 
 
-CSV_FORMAT = {"header": "false", "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+NULL_TEXT = "\\N"
+CSV_FORMAT = {"header": "false", "escape": '"', "nullValue": NULL_TEXT, "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false"}
+#: A text that looks like the mark of a null, or like an escaped one, gets one more backslash in front.
+_LIKE_NULL = r"^\\+N\z"
 
 
 def export_csv(df: DataFrame, path: str, files: int = 1, mode: str = "overwrite") -> None:
     """CSV without header in ``files`` files, replacing earlier output by default.
 
-    Values keep their padding and line breaks; a null is written as ``\\N``, an empty string as ``""``.
+    Values keep their padding and line breaks; a null is written as ``\\N``, the text ``\\N`` as ``\\\\N``, an empty string
+    as ``""``.
     """
-    df.repartition(files).write.mode(mode).options(**CSV_FORMAT).csv(path)
+    columns = [F.when(F.col(c).rlike(_LIKE_NULL), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c)
+               if kind == "string" else F.col(c) for c, kind in df.dtypes]
+    df.select(columns).repartition(files).write.mode(mode).options(**CSV_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read header-less CSV written by ``export_csv`` (quotes doubled inside quoted fields)."""
-    return spark.read.schema(schema).options(multiLine=True, **CSV_FORMAT).csv(path)
+    rows = spark.read.schema(schema).options(multiLine=True, **CSV_FORMAT).csv(path)
+    return rows.select([F.when(F.col(c).rlike(_LIKE_NULL), F.substr(c, F.lit(2))).otherwise(F.col(c)).alias(c)
+                        if kind == "string" else F.col(c) for c, kind in rows.dtypes])
 
 
 def convert_to_parquet(df: DataFrame, path: str, files: int | None = None,

@@ -75,3 +75,18 @@ def test_csv_keeps_padding_nulls_and_line_breaks(spark, scratch):
     sinks.export_csv(spark.createDataFrame(rows, "title string, mean double"), out)
     back = sinks.read_csv(spark, out, "title string, mean double").collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_every_reducer_leaves_a_file(spark, scratch):
+    path = f"{scratch}/counts"
+    rows = [(f"k{i}", i) for i in range(8)]
+    sinks.write_key_value_text(spark.createDataFrame(rows, "word string, n long"), path, "word", "n", files=16)
+    assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 16
+    assert sorted(map(tuple, sinks.read_key_value_text(spark, path, "word", "n", value_type="bigint").collect())) == rows
+
+
+def test_csv_keeps_texts_that_look_like_nulls(spark, scratch):
+    rows = [(text, i) for i, text in enumerate(["\\N", "\\\\N", "\\", "", None, "N", "a\\N", " \\N"])]
+    sinks.export_csv(spark.createDataFrame(rows, "title string, n int"), f"{scratch}/titles")
+    got = sinks.read_csv(spark, f"{scratch}/titles", "title string, n int").orderBy("n").collect()
+    assert [tuple(r) for r in got] == rows
