@@ -128,3 +128,18 @@ def test_long_inner_spaces_split_quickly(spark):
     line = "a" + " " * 100_000 + "b  "
     sizes = spark.createDataFrame([(line,)], "line string").select(F.size(space_tokens(F.col("line")))).first()
     assert sizes[0] == 100_001
+
+
+def test_every_batch_shows_the_largest_counts_of_its_windows(spark, scratch, capsys):
+    from tessera.plans import streams
+
+    words = [f"w{k:02d}" for k in range(12)]
+    rows = [(" ".join(words[:12 - k]), at(k * 3)) for k in range(12)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, "tweet_lines.parquet"))
+    streams.stream_word_count(spark, scratch)
+    shown = [line.split("\t") for line in capsys.readouterr().out.splitlines() if "\tw" in line]
+    assert len(shown) == sum(min(10, 12 - k) for k in range(12))
+    assert [word for start, word, _ in shown if start == shown[0][0]] == words[:10]
+    streams.stream_sliding_word_count(spark, scratch)
+    shown = [line.split("\t") for line in capsys.readouterr().out.splitlines() if "\tw" in line]
+    assert ["2016-06-01 10:00:00", "w00", "10"] in shown and ["2016-06-01 10:00:00", "w09", "3"] in shown
