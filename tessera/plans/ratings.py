@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as ops
+from tessera.operators import recommendations
 from tessera.plans.sql import sql_over_views
 from tessera.session import fresh_dir
 from tessera.sources import movielens, sinks
@@ -169,3 +170,13 @@ def avg_rating_by_title_sql(spark: SparkSession, folder: str) -> DataFrame:
 def avg_rating_by_tag(spark: SparkSession, folder: str) -> DataFrame:
     """How well people rate the movies they tag, per tag."""
     return ops.avg_rating_by_tag(tags(spark, folder), ratings(spark, folder))
+
+
+def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every user the ten unrated movies that they are expected to like most; prints the error on left-out ratings."""
+    known = recommendations.on_scale(ratings(spark, folder))
+    of_model, of_mean = recommendations.held_out_errors(known)
+    if of_model is not None:
+        print(f"error on a tenth left out: {of_model:.4f}; of the mean rating: {of_mean:.4f}")
+    return recommendations.recommend(recommendations.fit_taste(known), read_table(spark, folder, "ratings"),
+                                     movies(spark, folder), TOP_K)
