@@ -34,9 +34,9 @@ from tessera.sources.tables import read_table
 MAGIC = b"TOKS"
 BLOCKS_AT_ONCE = 32
 #: A file holds about so many bytes of text.  Tasks encode every distinct word once, so larger files cost less.
-FILE_BYTES = 64 << 20
-REMEMBERED_WORDS = 800_000
-TEXTS_AT_ONCE = 2048
+FILE_BYTES = 32 << 20
+REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 1024
 SUMMING_TASKS = 8
 END_ID = 2
 #: Marks that tokenizers commonly part from the word before them.
