@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored
+from tessera.llm.common import stored, words_of
 from tessera.llm.decontamination import find_benchmark
 from tessera.llm.mixing import mix_sources
 from tessera.llm.neighbours import near_duplicates
@@ -18,6 +18,8 @@ from tessera.llm.token_files import default_tokenizer, tokenize_to_files
 from tessera.llm.toxicity import fit_toxicity_model, held_out, score_toxicity
 from tessera.sources.tables import read_table
 
+LEAST_ITEM_WORDS = 5
+
 
 def _keep(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(stored(ids, "kept-ids"), "doc_id", how).select(docs.columns)
@@ -36,8 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which no benchmark item was found; those without an id or a text stay."""
-    found = find_benchmark(docs, read_table(spark, folder, "benchmark"))
+    """Documents in which no benchmark item was found; those without an id or a text stay.
+
+    Items under ``LEAST_ITEM_WORDS`` words are phrases that clean documents hold too, so they remove nothing.
+    """
+    items = read_table(spark, folder, "benchmark").where(F.size(words_of("text")) >= LEAST_ITEM_WORDS)
+    found = find_benchmark(docs, items)
     return _keep(docs, found.select("doc_id").distinct(), "left_anti")
 
 
