@@ -54,12 +54,12 @@ def record_chunks(records: DataFrame) -> DataFrame:
     """The rows of ``page_records`` as consecutive chunk rows; empty payloads and revisits have one empty chunk."""
     sent = F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(F.lit(0))
     last = F.greatest(F.ceil(sent / CHUNK_BYTES), F.lit(1)) - 1
-    chunks = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda k: F.struct(
-        k.alias("chunk_no"), (k == last).alias("is_last"),
-        F.when(F.col("refers_to").isNull(), F.substring(F.col("payload"), (k * CHUNK_BYTES + 1).cast("int"),
-                                                        F.lit(CHUNK_BYTES))).otherwise(F.lit(b"")).alias("chunk")))
-    return records.select("page_id", "url", "payload_bytes", "sha1", "refers_to",
-                          F.explode(chunks).alias("c")).select("*", "c.*").drop("c")
+    numbered = records.select("*", last.alias("last"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("chunk_no"))
+    # Each chunk is cut when its row is made, so the chunks of a record are never held together.
+    chunk = F.substring(F.col("payload"), (F.col("chunk_no") * CHUNK_BYTES + 1).cast("int"), F.lit(CHUNK_BYTES))
+    return numbered.select("page_id", "url", "payload_bytes", "sha1", "refers_to", "chunk_no",
+                           (F.col("chunk_no") == F.col("last")).alias("is_last"),
+                           F.when(F.col("refers_to").isNull(), chunk).otherwise(F.lit(b"")).alias("chunk"))
 
 
 def _header(row: dict, date: str) -> bytes:

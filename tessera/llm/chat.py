@@ -27,27 +27,35 @@ SPEAKERS = {
     "user": "user", "human": "user", "customer": "user", "you": "user", "q": "user",
     "assistant": "assistant", "ai": "assistant", "bot": "assistant", "agent": "assistant", "a": "assistant",
 }
-_MARKER = re.compile(r"\s*(?:#+\s*|\*\*|\[|<\|?)?(" + "|".join(SPEAKERS) + r")(?:\*\*:|:\*\*|\|?>|\]:?|:)\s*",
-                     re.IGNORECASE)
+_NAME, _LONG_NAME = "|".join(SPEAKERS), "|".join(name for name in SPEAKERS if len(name) > 1)
+#: ``User:``, ``## User:``, ``**User:**``, ``[user]`` and ``<|user|>``; single letters need a colon.
+_MARKER = re.compile(rf"\s*(?:(?:#+\s*)?({_NAME}):(?!\*\*)|\*\*({_NAME})(?:\*\*:|:\*\*)|\[({_LONG_NAME})\]:?"
+                     rf"|<\|({_LONG_NAME})\|>|<({_LONG_NAME})>)\s*", re.IGNORECASE)
 #: Chance of the next line's role (columns) after a line of each role or the start (rows), when an entry opens.
 OPENING = np.log(np.array([[.02, .93, .05], [.01, .07, .92], [.01, .92, .07], [.25, .70, .05]]))
 #: The same inside an entry, where the speaker seldom changes unless a marker says so.
 INSIDE = np.log(np.array([[.98, .01, .01], [.01, .98, .01], [.01, .01, .98], [.25, .70, .05]]))
 MARKED, QUESTION = np.log(.995), np.log(np.array([.02, .30, .10]))
 MISLEADING = np.log(.0025)
+#: A single letter may as well number a choice, so it says less.
+LETTER_MARKED, LETTER_MISLEADING = np.log(.8), np.log(.1)
 
 
-def split_marker(line: str) -> tuple[str | None, str]:
-    """The role that a line's speaker marker names, if any, and the line without it."""
+def split_marker(line: str) -> tuple[str | None, str, bool]:
+    """The role that a line's speaker marker names, if any, the line without it, and whether it is a single letter."""
     found = _MARKER.match(line)
-    return (SPEAKERS[found.group(1).lower()], line[found.end():]) if found else (None, line)
+    if not found:
+        return None, line, False
+    name = found.group(found.lastindex)
+    return SPEAKERS[name.lower()], line[found.end():], len(name) == 1
 
 
-def line_scores(marker: str | None, line: str, opens: bool) -> np.ndarray:
+def line_scores(marker: str | None, line: str, opens: bool, letter: bool = False) -> np.ndarray:
     """Log score of going from each role, or the start, to each role with this line."""
     scores = (OPENING if opens or marker else INSIDE).copy()
     if marker:
-        scores += np.where(np.array(ROLES) == marker, MARKED, MISLEADING)
+        agrees, differs = (LETTER_MARKED, LETTER_MISLEADING) if letter else (MARKED, MISLEADING)
+        scores += np.where(np.array(ROLES) == marker, agrees, differs)
     question = line.rstrip().endswith("?")
     return scores + (QUESTION if question else np.log1p(-np.exp(QUESTION)))
 
@@ -79,14 +87,17 @@ def best_roles(steps: list[np.ndarray], before: np.ndarray, after: np.ndarray) -
 
 
 def _conversations(batches: Iterator[pa.RecordBatch]):
-    """(place in the task, conversation, [(entry number, marker, line, step scores)]) for each conversation in turn."""
+    """(part, place in the task, conversation, lines) for each conversation in turn.
+
+    A line is (entry number, whether it opens the entry, marked role, whole line, line without marker, step scores).
+    """
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for place, ((part, conversation), entries) in enumerate(groupby(rows, key=lambda row: row[:2])):
         lines = []
         for _, _, turn, text in entries:
             for number, raw in enumerate((text or "").split("\n")):
-                marker, line = split_marker(raw)
-                lines.append((turn, number == 0, marker, line, line_scores(marker, line, number == 0)))
+                marker, line, letter = split_marker(raw)
+                lines.append((turn, number == 0, marker, raw, line, line_scores(marker, line, number == 0, letter)))
         yield part, place, conversation, lines
 
 
@@ -128,7 +139,10 @@ def _turn_task(around: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]):
         rows = []
         for part, place, conversation, lines in _conversations(batches):
             roles = best_roles([line[-1] for line in lines], *around.get((part, place), ALONE))
-            for (turn, opens, marker, line, _), role in zip(lines, roles):
+            for (turn, opens, marker, raw, line, _), role in zip(lines, roles):
+                # What looks like the marker of another role is part of the text.
+                if marker != role:
+                    marker, line = None, raw
                 if opens or marker or role != rows[-1]["role"]:
                     number = 0 if opens else rows[-1]["part"] + 1
                     rows.append({"conversation": conversation, "turn": turn, "part": number, "role": role, "text": line})
@@ -150,7 +164,7 @@ def parse_transcripts(entries: DataFrame, id_col: str = "conv_id", order_col: st
     """Canonical turns of transcripts: conversation, entry, part, role, text and the rendered turn.
 
     An entry is a piece of a transcript with one or more lines; a new speaker inside it starts another part.  Entries
-    come by their number, null first, and those of one number by text.  A null text is an empty line.  Rows without a
+    come by their number, null first, and those of one number by text.  A marker goes only if the line gets its role.  A null text is an empty line.  Rows without a
     conversation are one conversation.
     """
     ensure_checkpoint_dir(entries.sparkSession)

@@ -21,7 +21,6 @@ from tessera.sources.tables import read_table
 
 DRAWS = 10
 SAMPLED_STEPS = 5
-LEAST_ITEM_WORDS = 5
 #: A match may differ from its item in one word of five.
 EDIT_SHARE = 0.2
 ITEMS_AT_ONCE = 5000
@@ -29,7 +28,12 @@ WORDS_AT_ONCE = 1_000_000
 
 
 def window_size(item_words: int) -> int:
-    """The largest power of two such that steps of half a window cannot miss a whole window inside the item."""
+    """The largest power of two such that steps of half a window cannot miss a whole window inside the item.
+
+    Items under five words take windows one word shorter than they are, which are sought at every word.
+    """
+    if item_words < 5:
+        return max(1, item_words - 1)
     size = 4
     while item_words >= 3 * size - 1:
         size *= 2
@@ -40,7 +44,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, draw: int) -> np
     """Keys of the windows of ``size`` words at ``starts``: the words that the walk meets at the sampled steps."""
     random = np.random.default_rng([size, draw])
     steps = 2 * size
-    sampled = set(random.choice(steps, SAMPLED_STEPS, replace=False).tolist())
+    sampled = set(random.choice(steps, min(SAMPLED_STEPS, steps), replace=False).tolist())
     coins = random.integers(1, 1 << 63, steps, dtype=np.uint64) | np.uint64(1)
     at, last = starts.copy(), starts + size - 1
     keys = np.zeros(len(starts), dtype=np.uint64)
@@ -96,7 +100,7 @@ class BenchmarkIndex:
         starts, at_size = np.zeros(0, np.int64), None
         for size, draw, keys, places, present in self.tables:
             if size != at_size:
-                starts = np.concatenate([np.arange(a, b - size + 1, size // 2) for a, b in zip(bounds, bounds[1:])])
+                starts = np.concatenate([np.arange(a, b - size + 1, max(1, size // 2)) for a, b in zip(bounds, bounds[1:])])
                 at_size = size
             own = walk_keys(words, starts, size, draw)
             likely = np.flatnonzero(present[own >> np.uint64(48)])
@@ -160,10 +164,10 @@ def _hashed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it: ids, edits, similarity, and the match's last word's number.
 
-    Words are compared in lower case.  Items under five words and null texts match nothing.  The benchmark is searched
+    Words are compared in lower case.  An item under five words matches only where it stands unchanged; empty items and null texts match nothing.  The benchmark is searched
     in blocks of about ``ITEMS_AT_ONCE`` items, so its size is not limited.  Repeated rows give repeated results.
     """
-    items = _hashed(benchmark, "item_id", "text").where(F.size("_words") >= LEAST_ITEM_WORDS).distinct()
+    items = _hashed(benchmark, "item_id", "text").where(F.size("_words") > 0).distinct()
     blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
     hashed, found = _hashed(docs, id_col, text_col), None
     for block in range(blocks):

@@ -61,13 +61,16 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total / (n_words + NEUTRAL_WORDS) + self.bias, -50, 50))))
 
 
-def _bucket_shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_counts(text: str | None) -> Counter[str]:
+    return Counter(regex.findall(WORD, (text or "").lower()))
+
+
+def _bucket_shares(texts: list[str | Counter[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, bucket and weight of every n-gram bucket in every text's average."""
-    find = regex.compile(WORD).findall
     spread: dict[str, np.ndarray] = {}
     sizes, buckets, weights = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
     for text in texts:
-        words = Counter(find((text or "").lower()))
+        words = text if isinstance(text, Counter) else word_counts(text)
         for word in words.keys() - spread.keys():
             spread[word] = np.array(subwords(word), dtype=np.int32)
         if words:
@@ -80,10 +83,10 @@ def _bucket_shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return docs, np.concatenate(buckets), np.concatenate(weights)
 
 
-def train(texts: list[str], toxic: np.ndarray, seed: int = 5, stands_for: np.ndarray | None = None) -> ToxicityModel:
+def train(texts: list[str | Counter[str]], toxic: np.ndarray, seed: int = 5, stands_for: np.ndarray | None = None) -> ToxicityModel:
     """Fits embeddings and softmax weights together by gradient steps on the mean log loss.
 
-    ``stands_for`` is the number of texts that each text counts as, one if not given.
+    Texts may be given as the counts of their words.  ``stands_for`` is the number of texts that each text counts as, one if not given.
     Buckets are scaled to like spread, and a penalty on the length of each embedding clears those without a steady
     effect.  Without texts of both classes every text gets the share of toxic ones.
     """
@@ -125,11 +128,21 @@ def class_draws(n_toxic: int, n_clean: int) -> tuple[int, int]:
     return min(n_toxic, max(half, TRAINING_TEXTS - n_clean)), min(n_clean, max(half, TRAINING_TEXTS - n_toxic))
 
 
+def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bags = [word_counts(text.as_py()) for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array([list(bag) for bag in bags], pa.list_(pa.string())),
+             pa.array([list(bag.values()) for bag in bags], pa.list_(pa.int32()))],
+            names=["_id", "_toxic", "words", "counts"])
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Trains on at most ``TRAINING_TEXTS`` labelled texts; labels without a value or a text are left out.
 
-    Toxic and clean texts are drawn apart, so that rare toxic ones are not lost, and weighted back to their true shares.
+    N-grams in fewer than ``LEAST_TEXTS`` of these texts are ignored.  Of rows with one id one text is used.  Tasks count
+    the words, so that a very long text reaches the driver as its distinct words only.  Toxic and clean texts are drawn apart, so that rare toxic ones are not lost, and weighted back to their true shares.
     """
     labelled = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id"))
                 .agg((F.max(label_col) > 0).alias("_toxic")))
@@ -137,13 +150,15 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     draws = class_draws(*sizes)
     in_order = labelled.orderBy(F.xxhash64("_id"), "_id")
     drawn = in_order.where("_toxic").limit(draws[0]).union(in_order.where("not _toxic").limit(draws[1]))
-    # The drawn labels are bounded by TRAINING_TEXTS.
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
-            .join(F.broadcast(drawn), "_id").orderBy("_id", "_text").limit(TRAINING_TEXTS)
-            .select("_text", "_toxic").collect())
+    # The drawn labels, and with them the collected rows, are bounded by TRAINING_TEXTS.
+    rows = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
+            .join(F.broadcast(drawn), "_id").select("_id", "_toxic", "_text")
+            .mapInArrow(_count_task, "_id long, _toxic boolean, words array<string>, counts array<int>")
+            .groupBy("_id", "_toxic").agg(F.min(F.struct("words", "counts")).alias("bag"))
+            .orderBy("_id").select("_toxic", "bag.*").collect())
     toxic = np.array([float(r["_toxic"]) for r in rows])
     toxic_part, clean_part = (size / max(1, draw) for size, draw in zip(sizes, draws))
-    return train([r["_text"] for r in rows], toxic, stands_for=np.where(toxic > 0, toxic_part, clean_part))
+    return train([Counter(dict(zip(r["words"], r["counts"]))) for r in rows], toxic, stands_for=np.where(toxic > 0, toxic_part, clean_part))
 
 
 def _score_task(model: ToxicityModel):
@@ -159,7 +174,10 @@ def _score_task(model: ToxicityModel):
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, ``score`` and ``predicted`` (1 from ``THRESHOLD`` on)."""
+    """One row per input row: id, ``score`` and ``predicted`` (1 from ``THRESHOLD`` on).
+
+    Null texts and those without a word get the share of toxic texts in training; repeated rows are scored each.
+    """
     return (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
             .mapInArrow(_score_task(model), "_id long, score double")
             .select(F.col("_id").alias(id_col), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))

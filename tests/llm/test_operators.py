@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -267,6 +268,39 @@ def test_edited_benchmark_passages_are_found(spark):
     assert all(a == b for a, b in pairs) and len(pairs) >= 27
 
 
+@pytest.mark.parametrize("n_words", [1, 2, 3, 4, 5])
+def test_short_benchmark_items_are_found_where_they_stand_unchanged(spark, n_words):
+    item = " ".join(f"Rare{k}" for k in range(n_words))
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    texts = [f"{prose(600 + k, k)} {item.lower()} {prose(700, 9)}" for k in range(5)] + [prose(800, 50), item, "rare0x"]
+    found = decontamination.find_benchmark(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.edits) for r in found) == [(k, 0) for k in (0, 1, 2, 3, 4, 6)]
+
+
+# The chat lines below are made up for the tests.
+@pytest.mark.parametrize("line", ["[a] first choice", "<a>link</a>", "[user> odd", "A: 42 is right", "**user: x"])
+def test_text_that_looks_like_a_marker_stays(spark, line):
+    rows = spark.createDataFrame([(1, 0, line)], "conv_id long, turn long, text string")
+    assert [r.text for r in chat.parse_transcripts(rows).collect()] == [line]
+
+
+def test_single_letters_mark_speakers_where_they_take_turns(spark):
+    rows = spark.createDataFrame([(1, 0, "Q: why?\nA: so\nQ: sure?\nA: yes")], "conv_id long, turn long, text string")
+    got = [(r.role, r.text) for r in chat.parse_transcripts(rows).orderBy("part").collect()]
+    assert got == [("user", "why?"), ("assistant", "so"), ("user", "sure?"), ("assistant", "yes")]
+
+
+def test_best_roles_match_all_paths():
+    draw = np.random.default_rng(3)
+    for _ in range(40):
+        steps = [chat.line_scores(draw.choice([None, *chat.ROLES]), draw.choice(["so", "so?"]), bool(draw.integers(2)),
+                                  bool(draw.integers(2))) for _ in range(5)]
+        scores = {path: steps[0][chat.START, path[0]] + sum(s[a, b] for s, a, b in zip(steps[1:], path, path[1:]))
+                  for path in itertools.product(range(3), repeat=5)}
+        found = tuple(chat.ROLES.index(r) for r in chat.best_roles(steps, *chat.ALONE))
+        assert scores[found] == pytest.approx(max(scores.values()))
+
+
 def test_transcripts_split_over_tasks_give_the_same_path(spark):
     lines = [chat.line_scores(m, t, o) for m, t, o in [
         ("user", "hi", True), (None, "ok?", True), (None, "more", False), ("assistant", "x", False), (None, "y", True)]]
