@@ -61,16 +61,22 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total / (n_words + NEUTRAL_WORDS) + self.bias, -50, 50))))
 
 
-def word_counts(text: str | None) -> Counter[str]:
+#: The distinct words of a text, separated by blanks, and their counts as 4-byte integers.
+PackedWords = tuple[str, bytes]
+
+
+def word_counts(text: str | None | PackedWords) -> Counter[str]:
+    if isinstance(text, tuple):
+        return Counter(dict(zip(text[0].split(), np.frombuffer(text[1], np.int32).tolist())))
     return Counter(regex.findall(WORD, (text or "").lower()))
 
 
-def _bucket_shares(texts: list[str | Counter[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bucket_shares(texts: list[str | PackedWords]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, bucket and weight of every n-gram bucket in every text's average."""
     spread: dict[str, np.ndarray] = {}
     sizes, buckets, weights = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
     for text in texts:
-        words = text if isinstance(text, Counter) else word_counts(text)
+        words = word_counts(text)
         for word in words.keys() - spread.keys():
             spread[word] = np.array(subwords(word), dtype=np.int32)
         if words:
@@ -83,10 +89,10 @@ def _bucket_shares(texts: list[str | Counter[str]]) -> tuple[np.ndarray, np.ndar
     return docs, np.concatenate(buckets), np.concatenate(weights)
 
 
-def train(texts: list[str | Counter[str]], toxic: np.ndarray, seed: int = 5, stands_for: np.ndarray | None = None) -> ToxicityModel:
+def train(texts: list[str | PackedWords], toxic: np.ndarray, seed: int = 5, stands_for: np.ndarray | None = None) -> ToxicityModel:
     """Fits embeddings and softmax weights together by gradient steps on the mean log loss.
 
-    Texts may be given as the counts of their words.  ``stands_for`` is the number of texts that each text counts as, one if not given.
+    Texts may be given as their packed word counts.  ``stands_for`` is the number of texts that each text counts as, one if not given.
     Buckets are scaled to like spread, and a penalty on the length of each embedding clears those without a steady
     effect.  Without texts of both classes every text gets the share of toxic ones.
     """
@@ -132,8 +138,8 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bags = [word_counts(text.as_py()) for text in batch.column(2)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([list(bag) for bag in bags], pa.list_(pa.string())),
-             pa.array([list(bag.values()) for bag in bags], pa.list_(pa.int32()))],
+            [batch.column(0), batch.column(1), pa.array([" ".join(bag) for bag in bags], pa.string()),
+             pa.array([np.array(list(bag.values()), np.int32).tobytes() for bag in bags], pa.binary())],
             names=["_id", "_toxic", "words", "counts"])
 
 
@@ -153,12 +159,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     # The drawn labels, and with them the collected rows, are bounded by TRAINING_TEXTS.
     rows = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
             .join(F.broadcast(drawn), "_id").select("_id", "_toxic", "_text")
-            .mapInArrow(_count_task, "_id long, _toxic boolean, words array<string>, counts array<int>")
+            .mapInArrow(_count_task, "_id long, _toxic boolean, words string, counts binary")
             .groupBy("_id", "_toxic").agg(F.min(F.struct("words", "counts")).alias("bag"))
             .orderBy("_id").select("_toxic", "bag.*").collect())
     toxic = np.array([float(r["_toxic"]) for r in rows])
     toxic_part, clean_part = (size / max(1, draw) for size, draw in zip(sizes, draws))
-    return train([Counter(dict(zip(r["words"], r["counts"]))) for r in rows], toxic, stands_for=np.where(toxic > 0, toxic_part, clean_part))
+    return train([(r["words"], bytes(r["counts"])) for r in rows], toxic, stands_for=np.where(toxic > 0, toxic_part, clean_part))
 
 
 def _score_task(model: ToxicityModel):
