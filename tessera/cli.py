@@ -14,7 +14,7 @@ import argparse
 
 from tessera.plans import text, weather
 from tessera.session import build_session
-from tessera.sources.text import read_text_folder, read_text_folder_lines
+from tessera.sources.text import read_text_folder_lines, read_text_folder_offsets
 
 LINE_JOBS = {
     "word-count": text.word_count_to_text,
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in LINE_JOBS:
         LINE_JOBS[args.job](read_text_folder_lines(spark, args.input), args.output, args.reducers)
     elif args.job == "inverted-index-offsets":
-        text.inverted_index_offsets_to_text(read_text_folder(spark, args.input), args.output, args.reducers)
+        text.inverted_index_offsets_to_text(read_text_folder_offsets(spark, args.input), args.output, args.reducers)
     elif args.job == "word-pairs":
         text.word_pairs_to_text(read_text_folder_lines(spark, args.input), args.output)
     elif args.job in WEATHER_JOBS:

@@ -91,19 +91,24 @@ def inverted_index_lines(documents: DataFrame) -> DataFrame:
     return sorted_postings(word_line_postings(number_lines(documents)), "word", "line_id", "line_ids")
 
 
-def _offset_postings(documents: DataFrame) -> DataFrame:
+def _offset_postings(lines: DataFrame) -> DataFrame:
     """``(doc_id, offset, word)`` once per distinct whitespace token of each line."""
-    return line_offsets(documents).select(
+    return lines.select(
         "doc_id", "offset", F.explode(F.array_distinct(whitespace_tokens(F.col("line")))).alias("word"))
 
 
 def inverted_index_offsets(documents: DataFrame, by_document: bool = False) -> DataFrame:
-    """Byte offsets of the lines holding each whitespace token.
+    """Byte offsets of the lines holding each whitespace token."""
+    return index_line_offsets(line_offsets(documents), by_document)
+
+
+def index_line_offsets(lines: DataFrame, by_document: bool = False) -> DataFrame:
+    """The offset index of lines whose offsets are known, ``(doc_id, offset, line)``.
 
     ``by_document=False`` merges all files (equal offsets of different files
     appear once); ``True`` keeps one row per (word, file).
     """
-    postings = _offset_postings(documents)
+    postings = _offset_postings(lines)
     if by_document:
         return (postings.groupBy("word", "doc_id")
                 .agg(F.sort_array(F.collect_list("offset")).alias("offsets")))

@@ -365,6 +365,7 @@ ORACLE_SQL: dict[str, str] = {
     "station_lookup": STATION_LOOKUP_SQL,
     "stations_in_country": STATIONS_IN_UK_SQL,
     "readings_with_stations": READINGS_WITH_STATIONS_SQL,
+    "readings_with_stored_stations": READINGS_WITH_STATIONS_SQL,
     "max_temp_by_station": MAX_TEMP_BY_STATION_NAME_SQL,
     "max_temp_in_country": MAX_TEMP_BY_UK_STATION_SQL,
     "hottest_stations": HOTTEST_UK_STATIONS_SQL,

@@ -124,8 +124,9 @@ def avg_word_length_truncated_to_text(lines_df: DataFrame, output: str,
     sinks.write_key_value_text(result, output, "initial", "avg_length", files=reducers)
 
 
-def inverted_index_offsets_to_text(docs: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> None:
-    index = indexes.inverted_index_offsets(docs, by_document=False)
+def inverted_index_offsets_to_text(lines_df: DataFrame, output: str, reducers: int = DEFAULT_REDUCERS) -> None:
+    """Writes the index of ``(doc_id, offset, line)`` rows, equal offsets of different files once."""
+    index = indexes.index_line_offsets(lines_df)
     sinks.write_key_value_text(index, output, "word", "offsets", files=reducers)
 
 
@@ -165,7 +166,7 @@ def avg_word_length_truncated_job(spark: SparkSession, folder: str) -> DataFrame
 
 def inverted_index_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "inverted-index-offsets")
-    inverted_index_offsets_to_text(documents(spark, folder), out)
+    inverted_index_offsets_to_text(line_offsets(spark, folder), out)
     return sinks.read_key_value_text(spark, out, "word", "offsets", value_type="array<bigint>")
 
 

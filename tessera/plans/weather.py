@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tessera.operators.daily_store import DailyTemperatures
 from tessera.plans.sql import sql_over_views
 from tessera.session import fresh_dir
 from tessera.sources import sinks
+from tessera.sources.co_partitioned import join_co_partitioned, store_co_partitioned
 from tessera.sources.tables import read_table
 from tessera.sources.weather import ingest_readings as parse_readings
 from tessera.sources.weather import ingest_stations as parse_stations
@@ -70,6 +73,17 @@ def readings_with_stations(spark: SparkSession, folder: str) -> DataFrame:
     return ops.readings_with_stations(readings(spark, folder), stations(spark, folder))
 
 
+def readings_with_stored_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """``readings_with_stations`` from tables stored for repeated joins, which need no exchange."""
+    base = fresh_dir(spark, "co-partitioned")
+    names = tuple(f"{table}_{uuid.uuid4().hex}" for table in ("readings", "stations"))
+    present = ops.present_readings(readings(spark, folder)).select(
+        "station_id", "year", "month", "day", "temp_tenths", "temperature")
+    store_co_partitioned(present, stations(spark, folder).select("station_id", "name", "country", "elevation"),
+                         "station_id", names, base)
+    return join_co_partitioned(spark, "station_id", names)
+
+
 def max_temp_by_station(spark: SparkSession, folder: str) -> DataFrame:
     return ops.max_temp_by_station(readings(spark, folder), stations(spark, folder))
 
