@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tweets import ingest_tweets
 from tessera.streaming import operators as ops
-from tessera.streaming.sink import read_snapshot, read_versions, run_to_sink
+from tessera.streaming.sink import read_snapshot, read_versions, run_and_close, run_to_sink
 from tessera.streaming.sources import parquet_line_stream
 
 SCHEMA = "line string, arrived_at timestamp"
@@ -48,6 +48,23 @@ def test_token_total_and_running_count_survive_restart(spark, scratch):
     assert sorted(tuple(r) for r in running.collect()) == [("a", 4), ("b", 1), ("c", 1)]
 
 
+def test_every_window_is_published_once(spark, scratch):
+    feed, ck, out = (os.path.join(scratch, x) for x in ("feed", "ck", "out"))
+
+    def run():
+        counts = ops.stream_token_total(stream(spark, feed), delay="5 seconds")
+        return sorted(map(tuple, run_and_close(counts, ck, out).collect()))
+    add_file(spark, feed, "b0", [("a b", at(0)), ("c", at(4))])
+    add_file(spark, feed, "b1", [("a", at(1)), ("d e f", at(20))])
+    assert run() == [(at(0), 3), (at(3), 1), (at(18), 3)]
+    final = spark.read.parquet(out + "/closed")
+    assert sorted((r.window_start, r.n) for r in final.collect()) == [(at(0), 3), (at(3), 1)]
+    # The window that the end of the feed closed goes on when more rows arrive.
+    add_file(spark, feed, "b2", [("g", at(19)), ("h", at(60))])
+    assert run() == [(at(0), 3), (at(3), 1), (at(18), 4), (at(60), 1)]
+    assert run() == [(at(0), 3), (at(3), 1), (at(18), 4), (at(60), 1)]
+
+
 def test_sliding_window_rows(spark, scratch):
     feed, ck, out = (os.path.join(scratch, x) for x in ("feed", "ck", "out"))
     for i, (line, s) in enumerate([("a b a", 0), ("a c", 4), ("a", 7)]):
