@@ -41,6 +41,8 @@ SUMMING_TASKS = 8
 END_ID = 2
 #: Marks that tokenizers commonly part from the word before them.
 MARKS = ".,;:!?#$%&*"
+#: Packs the plain ids, which lie on disk until the use of every id is known.
+PACKING = "zstd"
 #: Letters up to the end of the extended Latin blocks never combine with each other.
 LATIN_END = 0x250
 
@@ -134,7 +136,8 @@ def _tokenize_task(path: str, folder: str, end_id: int):
                 piece = batch.slice(at, TEXTS_AT_ONCE)
                 if out is None:
                     part = piece.column(0)[0].as_py()
-                    uri, out = create_file(folder, f"plain-{part:06d}.ids")
+                    uri, file = create_file(folder, f"plain-{part:06d}.ids")
+                    out = pa.CompressedOutputStream(file, PACKING)
                 ids, sizes = tokenizer.encode(piece.column(2), end_id)
                 out.write(ids.tobytes())
                 counts += np.bincount(ids, minlength=len(counts))
@@ -191,7 +194,7 @@ def _encode_task(folder: str, scaled: np.ndarray):
         for batch in batches:
             for row in batch.to_pylist():
                 uri, out = create_file(folder, f"tokens-{row['part']:06d}.toks")
-                with out, open_file(row["plain"]) as plain:
+                with out, pa.CompressedInputStream(open_file(row["plain"]), PACKING) as plain:
                     _write_file(out, plain, np.dtype(f"<u{row['id_bytes']}"), row["doc_ids"], row["lengths"], table)
                 yield pa.RecordBatch.from_pylist(
                     [{"part": row["part"], "name": uri.rsplit("/", 1)[1], "first_id": row["first_id"]}], schema=FILE_SCHEMA)

@@ -7,8 +7,10 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -105,6 +107,28 @@ def test_token_files_hold_the_tokenizers_ids(spark):
         start += len(ids)
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    path = common.write_stored(spark.range(1000).repartition(3, "id"), "spread")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and spark.read.parquet(path).count() == 1000
+
+
+def test_plain_ids_are_packed_until_they_are_coded(spark, monkeypatch):
+    folders = []
+    monkeypatch.setattr(token_files, "remove_written", lambda spark, folder: folders.append(folder))
+    written = token_files.write_token_files(docs(spark, [prose(5, 20_000)]), token_files.default_tokenizer())
+    n_ids = token_files.read_token_files(spark, written).first().n_tokens
+    assert 0 < sum(path.stat().st_size for path in Path(folders[0]).glob("*.ids")) < 0.9 * 2 * n_ids
+
+
 def test_vocabulary_that_keeps_white_space_is_refused(spark):
     path = token_files.default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")
     with pytest.raises(ValueError, match="white space"):
