@@ -160,3 +160,17 @@ def test_every_batch_shows_the_largest_counts_of_its_windows(spark, scratch, cap
     streams.stream_sliding_word_count(spark, scratch)
     shown = [line.split("\t") for line in capsys.readouterr().out.splitlines() if "\tw" in line]
     assert ["2016-06-01 10:00:00", "w00", "10"] in shown and ["2016-06-01 10:00:00", "w09", "3"] in shown
+
+
+def test_sliding_counts_shuffle_panes_and_not_windows(spark, scratch):
+    from tessera.plans import streams
+
+    # T0 is the border of two stretches of panes.
+    rows = [("a b a", at(-30)), ("a", at(-1)), ("b  a", at(0)), ("", at(2)), ("a b", at(2)), ("c", at(700)), (None, at(5)), ("d", None)]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(os.path.join(scratch, "tweet_lines.parquet"))
+    got = streams.stream_sliding_word_count(spark, scratch, display=False)
+    # The windows of a pane are made after the only shuffle, so they never pass through it.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    batch = ops.stream_sliding_word_count(
+        spark.createDataFrame(rows, SCHEMA).select(F.col("arrived_at").alias("ts"), "line"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
