distinctive_words_by_file: cut and count the words once

Symptom: every file was read, cut into words and counted twice, and both sets of counts were shuffled.
Evidence: on ten times the sf0.1 files it wrote 65 MB of shuffle and took 1795 task seconds a GB; two stages of 6 s each did the same word count, because one side of the join dropped the count column.
Fix: the number of files of a word is counted from the rows with a count above zero, so both sides of the join need the same columns and Spark shares one shuffle of the counts.
Effect: at 1 GB of input CPU 453 -> 353 s, shuffle 0.72 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 1966 -> 1369 s, shuffle 4.44 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.71 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 470 -> 347 s, shuffle 0.72 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -81,8 +81,9 @@ def distinctive_words(lines: DataFrame, n_files: int, k: int = 10) -> DataFrame:
     """
     counts = (lines.select("doc_id", F.explode(whitespace_tokens(F.col("line"))).alias("word"))
               .groupBy("doc_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    # Both sides of the join read ``n``, so Spark cuts and counts the words once and shares the shuffled counts.
     # Words of all files drop out before the join, so the most frequent ones meet nothing in it.
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < n_files)
+    spread = counts.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("n_files")).where(F.col("n_files") < n_files)
     scored = counts.join(spread, "word").withColumn(
         "score", F.round(F.col("n") * F.log(F.lit(float(n_files)) / F.col("n_files")), 6)).where("score > 0")
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -143,3 +144,18 @@ def test_split_folder_reader_numbers_lines_like_whole_files(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == expected
+
+
+def test_distinctive_words_are_counted_in_one_pass(spark):
+    files = docs(spark, "a B b the\nThe c", "b the d d", "", None, "the the", "b the d d", paths=["p", "q", "r", "s", None, "q"])
+    got = ops.distinctive_words(src.read_lines(files), 6, 2)
+
+    def score(n, n_files):
+        return round(n * math.log(6 / n_files), 6)
+    # Rows with one path count as one file; of 4 paths "the" is in 3 and "b" in 2.
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted([
+        (None, 1, "the", 2, 3, score(2, 3)),
+        ("p", 1, "b", 2, 2, score(2, 2)), ("p", 2, "a", 1, 1, score(1, 1)),
+        ("q", 1, "d", 4, 1, score(4, 1)), ("q", 2, "b", 2, 2, score(2, 2))], key=str)
+    # The join's second side takes the shuffled counts of the first one.
+    assert "ReusedExchange" in got._jdf.queryExecution().executedPlan().toString()
