@@ -39,9 +39,14 @@ def subwords(word: str) -> list[int]:
         zlib.crc32(marked[i:i + n].encode()) % BUCKETS for n in PIECES for i in range(len(marked) - n + 1)]
 
 
-def shares(n_buckets: int) -> np.ndarray:
-    """Half of a word's vector is that of the word itself, the rest the mean of its n-grams."""
-    return np.array([0.5] + [0.5 / max(1, n_buckets - 1)] * (n_buckets - 1))
+def shares(n_buckets: np.ndarray) -> np.ndarray:
+    """Weights of the buckets of words, one word after another, from the number of buckets of each.
+
+    Half of a word's vector is that of the word itself, its first bucket, the rest the mean of its n-grams.
+    """
+    weights = np.repeat(0.5 / np.maximum(1, n_buckets - 1), n_buckets)
+    weights[np.cumsum(n_buckets) - n_buckets] = 0.5
+    return weights
 
 
 class ToxicityModel:
@@ -77,11 +82,13 @@ def _bucket_shares(texts: list[str | PackedWords]) -> tuple[np.ndarray, np.ndarr
     sizes, buckets, weights = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
     for text in texts:
         words = word_counts(text)
-        for word in words.keys() - spread.keys():
-            spread[word] = np.array(subwords(word), dtype=np.int32)
+        for word in words:
+            if word not in spread:
+                spread[word] = np.array(subwords(word), dtype=np.int32)
         if words:
-            total = np.bincount(np.concatenate([spread[w] for w in words]),
-                                np.concatenate([shares(len(spread[w])) * n for w, n in words.items()]))
+            found = [spread[w] for w in words]
+            n_buckets = np.array([len(b) for b in found])
+            total = np.bincount(np.concatenate(found), shares(n_buckets) * np.repeat(list(words.values()), n_buckets))
             buckets.append(np.flatnonzero(total).astype(np.int32))
             weights.append((total[buckets[-1]] / (words.total() + NEUTRAL_WORDS)).astype(np.float32))
         sizes.append(len(buckets[-1]) if words else 0)

@@ -173,6 +173,21 @@ def test_toxicity_learns_and_shares_subwords():
     assert toxicity.train([], np.zeros(0)).probability(0.0, 0) < 0.7
 
 
+def test_bucket_weights_of_texts_match_brute_force():
+    texts = ["ab ab cde", "", None, "123 !", "é ab", "cde"]
+    doc, bucket, weight = toxicity._bucket_shares(texts)
+    expected = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\W\d_]+", text or "")
+        for word in words:
+            whole, *pieces = toxicity.subwords(word)
+            for b, part in [(whole, 0.5), *((p, 0.5 / len(pieces)) for p in pieces)]:
+                expected[i, b] = expected.get((i, b), 0) + part / (len(words) + toxicity.NEUTRAL_WORDS)
+    assert dict(zip(zip(doc.tolist(), bucket.tolist()), weight.tolist())) == pytest.approx(expected, rel=1e-6)
+    # The weights of many words come in one call.
+    assert toxicity.shares(np.array([3, 2])).tolist() == [0.5, 0.25, 0.25, 0.5, 0.5]
+
+
 def test_rare_toxic_texts_are_drawn_for_training(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 80)
     seen = {}
